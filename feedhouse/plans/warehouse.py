@@ -271,3 +271,26 @@ def business_history_all(feeds: Feeds, clock: LoadClock = DEFAULT_CLOCK) -> Data
     """Every dated partition of the replayed history (one per load through the last load)."""
     stage = STAGERS["business"](feeds.business, clock)
     return business_history_replayed(stage, last_load(feeds.business), clock)
+
+
+def history_table(spark: SparkSession, table: str, location: str) -> DataFrame:
+    """Declare a partitioned history table over ``location`` and register every partition
+    folder found there (folders copied in as plain files are invisible until then)."""
+    spark.sql(f"CREATE TABLE {table} ({schemas.STAGE_BUSINESS}, year int, month int, day int) "
+              f"USING parquet PARTITIONED BY (year, month, day) LOCATION '{location}'")
+    storage.recover_partitions(spark, table)
+    return spark.table(table)
+
+
+def partition_counts(history: DataFrame) -> DataFrame:
+    return history.groupBy(*HISTORY_PARTITION).agg(F.count("*").alias("rows"))
+
+
+def recover_history_partitions_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Archive the history into a folder no catalog knows, declare a table over it, recover
+    its partitions and count the rows of each."""
+    feeds = Feeds(spark, feed_dir)
+    wh = Warehouse(spark, run_folder(spark, "history-recover"))
+    wh.load_business_through(feeds, feed_loads(feeds, "business")[-1])
+    table = "business_history_" + wh.root.rsplit("-", 1)[-1]
+    return partition_counts(history_table(spark, table, wh.history_path))

@@ -113,6 +113,29 @@ def count_chunks(df: DataFrame, max_records: int = 1800) -> DataFrame:
         "records", F.ceil(F.col("records") / F.lit(max_records)).cast("bigint").alias("chunks"))
 
 
+# Reference SQL (DuckDB dialect): records of the user feed and the 1,800-record chunks they need.
+COUNT_USER_CHUNKS_SQL = """
+SELECT count(*) AS records, CAST(ceil(count(*) / 1800.0) AS BIGINT) AS chunks FROM user_feed
+"""
+
+# Reference SQL (DuckDB dialect): fact rows naming ids that no business or user record describes.
+ORPHAN_FACTS_SQL = """
+WITH kb AS (SELECT DISTINCT business_id AS id FROM business_feed WHERE business_id IS NOT NULL),
+     ku AS (SELECT DISTINCT user_id AS id FROM user_feed)
+SELECT 'review' AS fact, 'business' AS id_kind, business_id AS id, count(*) AS rows
+  FROM review_feed WHERE business_id IS NOT NULL AND business_id NOT IN (SELECT id FROM kb) GROUP BY 3
+UNION ALL
+SELECT 'review', 'user', user_id, count(*)
+  FROM review_feed WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM ku) GROUP BY 3
+UNION ALL
+SELECT 'tip', 'business', business_id, count(*)
+  FROM tip_feed WHERE business_id IS NOT NULL AND business_id NOT IN (SELECT id FROM kb) GROUP BY 3
+UNION ALL
+SELECT 'tip', 'user', user_id, count(*)
+  FROM tip_feed WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM ku) GROUP BY 3
+"""
+
+
 def feed_quality_report_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return feed_quality_report(Feeds(spark, feed_dir))
 

@@ -100,6 +100,33 @@ def user_friend_edges(latest_users: DataFrame) -> DataFrame:
     return edges.where(F.col("friend_id") != F.col("user_id")).distinct()
 
 
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+# Distinct parsed check-in times per business with their listing counts.
+CHECKIN_TIMES_SQL = """
+WITH tokens AS (
+  SELECT business_id, trim(tok) AS tok
+  FROM (SELECT business_id, unnest(string_split(date, ',')) AS tok
+        FROM checkin_feed WHERE date IS NOT NULL)
+), parsed AS (
+  SELECT business_id, try_strptime(tok, '%Y-%m-%d %H:%M:%S') AS checkin_time
+  FROM tokens
+  WHERE regexp_full_match(tok, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+)
+SELECT business_id, checkin_time, count(*) AS listings
+FROM parsed WHERE checkin_time IS NOT NULL GROUP BY business_id, checkin_time
+"""
+
+# Every clean category token per business with the first load listing it.
+BUSINESS_CATEGORIES_SQL = """
+SELECT business_id, category, min(batch_id) AS first_batch_id
+FROM (SELECT business_id, batch_id, trim(unnest(string_split(categories, ','))) AS category
+      FROM business_feed WHERE business_id IS NOT NULL AND categories IS NOT NULL)
+WHERE category <> ''
+GROUP BY business_id, category
+"""
+
+
 # ---------------------------------------------------------------- jobs
 
 def latest_business_records_job(spark: SparkSession, feed_dir: str) -> DataFrame:

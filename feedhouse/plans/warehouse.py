@@ -145,6 +145,33 @@ class Warehouse:
         storage.write_partition(hist.select(*SNAPSHOT_COLUMNS, *HISTORY_PARTITION),
                                 self.history_path, HISTORY_PARTITION)
 
+    def merge_business_batch(self, raw: DataFrame, load: int) -> DataFrame:
+        """Apply one load that arrived as a DataFrame of raw records (a micro-batch): stage it,
+        replace the stage table, upsert it unless the snapshot already holds the load."""
+        current = self.business_snapshot.current_version() or 0
+        if current >= load:
+            return self.business_snapshot.read()
+        staged = STAGERS["business"](raw.where(F.col("batch_id") == load), self.clock)
+        delta = storage.replace_table(staged, self.stage_path("business"), staged.schema)
+        target = self.business_snapshot.read()
+        rows = delta.select(*SNAPSHOT_COLUMNS)
+        merged = rows if target is None else upsert_snapshot(target, rows, BUSINESS_KEYS)
+        return self.business_snapshot.commit(merged, load)
+
+    def merge_user_batch(self, raw: DataFrame, load: int) -> DataFrame:
+        """Apply one load of raw user records to the type-2 dimension unless already applied."""
+        current = self.user_dim.current_version() or 0
+        if current >= load:
+            return self.user_dim.read()
+        staged = STAGERS["user"](raw.where(F.col("batch_id") == load), self.clock)
+        delta = storage.replace_table(staged, self.stage_path("user"), staged.schema)
+        target = self.user_dim.read()
+        if target is None:
+            target = self.spark.createDataFrame([], schemas.struct_of(schemas.USER_DIM_FINAL))
+        rows = delta.select("batch_id", *schemas.names(schemas.STAGE_USER))
+        merged = scd2_merge_loads(target, rows, USER_KEYS, self.clock)
+        return self.user_dim.commit(merged.select(*USER_DIM_COLUMNS), load)
+
     # -- type-2 user dimension
 
     def load_users_through(self, feeds: Feeds, through: int, tracked: bool = False) -> DataFrame:

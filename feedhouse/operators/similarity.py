@@ -1,10 +1,10 @@
 """Near-duplicate text search: word shingles, MinHash signatures and banded LSH.
 
-Everything is a built-in expression: shingles and signatures come from higher-order array
-functions over ``xxhash64``, candidate pairs from an equi-join on (band, band hash), and every
+Everything is a built-in expression: shingles come from higher-order array functions,
+signatures from grouped minima of ``xxhash64`` values, candidate pairs from an equi-join on (band, band hash), and every
 candidate is verified with its exact Jaccard similarity before it is reported. With ``rows``
 hashes per band and ``bands`` bands a pair of similarity ``s`` becomes a candidate with
-probability ``1 - (1 - s**rows)**bands``: 0.9996 at s = 0.8 for the defaults (5 x 20).
+probability about ``1 - (1 - s**rows)**bands``: 0.9996 at s = 0.8 for the defaults (5 x 20).
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.session import shared_root
+
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, k: int = 5,
                  min_words: int = 1) -> DataFrame:
@@ -29,25 +31,30 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, k: int = 5,
 def minhash_bands(sets: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:
     """(id, band, band hash) for every band of every set's MinHash signature.
 
-    Shingles are exploded to rows and the ``bands * rows`` minima are one grouped aggregation,
-    so the per-shingle hashing runs in generated code and combines map-side.
+    One-permutation hashing (Li, Owen and Zhang, NIPS 2012): each shingle is hashed once, the
+    hash picks one of ``bands * rows`` bins and a second hash orders the shingles inside it; a
+    bin's minimum is one signature entry. Two grouped aggregations build the signature and the
+    band keys, both combined map-side, with no per-shingle loop over hash functions.
     """
     n = bands * rows
     per_shingle = (sets.select("id", F.explode("shingles").alias("s"))
                    .select("id", F.xxhash64("s").alias("h")))
-    sig = per_shingle.groupBy("id").agg(
-        *[F.min(F.xxhash64("h", F.lit(j))).alias(f"m{j}") for j in range(n)])
-    per_band = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("h"))
-        for b in range(bands)])
-    return sig.select("id", F.explode(per_band).alias("x")).select("id", "x.band", "x.h")
+    bins = per_shingle.groupBy("id", F.pmod("h", F.lit(n)).alias("bin")).agg(
+        F.min(F.xxhash64("h", F.lit(n))).alias("m"))
+    return bins.groupBy("id", F.floor(F.col("bin") / rows).alias("band")).agg(
+        F.xxhash64(F.array_sort(F.collect_list(F.struct("bin", "m")))).alias("h"))
 
 
 def near_duplicates(sets: DataFrame, threshold: float, bands: int = 20,
                     rows: int = 5) -> DataFrame:
-    """Pairs (a < b) whose exact Jaccard similarity is at least ``threshold``."""
-    b = minhash_bands(sets, bands, rows)
+    """Pairs (a < b) whose exact Jaccard similarity is at least ``threshold``.
+
+    The shingle sets and the band keys are each used twice; both are checkpointed to the shared
+    checkpoint folder so the text is split and hashed once, not once per use.
+    """
+    shared_root(sets.sparkSession)
+    sets = sets.checkpoint()
+    b = minhash_bands(sets, bands, rows).checkpoint()
     cand = (b.alias("x").join(b.alias("y"), ["band", "h"])
             .where(F.col("x.id") < F.col("y.id"))
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())

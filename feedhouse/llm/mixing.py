@@ -136,7 +136,7 @@ def _slots(spark: SparkSession, plan: MixPlan, seed: int) -> DataFrame:
 
 def mix_spans(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words: int = 256,
               shards: int = 64, seed: int = 17) -> tuple[DataFrame, DataFrame]:
-    """(placed, spans) of a mix over all ``docs`` (doc_id, source, size, text_hash).
+    """(placed, spans) of a mix over all ``docs`` (doc_id, source, size and row, a hash of the row).
 
     ``placed`` is ``docs`` with source_no, source_size, target and ``start``, the document's first
     word in its source. ``spans`` has the pieces of documents that the mix takes: source_no,
@@ -151,7 +151,7 @@ def mix_spans(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words
         [(s, i, int(plan.words[i]), float(plan.targets[i])) for i, s in enumerate(plan.sources)],
         "_source string, source_no long, source_size long, target double")
     known = docs.join(table, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    placed = running_start(known.withColumn("order", F.xxhash64("doc_id", "text_hash", F.lit(seed))),
+    placed = running_start(known.withColumn("order", F.xxhash64("row", F.lit(seed))),
                            ["source_no"], ["order", "doc_id"], "size").drop("order")
     full = placed.where(F.col("size") > 0)
     pieces = full.select("source_no", "start", "size", F.explode(F.sequence(
@@ -167,7 +167,7 @@ def mix_spans(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, block_words
 
 def _sized(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"),
-                       F.xxhash64("text").alias("text_hash"))
+                       F.xxhash64("doc_id", "source", "text").alias("row"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -181,17 +181,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     placed, spans = mix_spans(_sized(docs), **options)
     parts = spans.groupBy("source_no", "start", "pass").agg(
         F.array_sort(F.collect_list(F.struct("first", "last"))).alias("parts"))
-    chosen = placed.join(parts, ["source_no", "start"]).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("source").alias("_source"), "parts")
-    texts = docs.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash", "source"])
-    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & (texts["_hash"] == chosen["_hash"])
-            & F.col("source").eqNullSafe(F.col("_source")))
+    chosen = placed.join(parts, ["source_no", "start"]).where(F.col("size") > 0).select(F.col("row").alias("_row"), "parts")
+    texts = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text")).dropDuplicates(["_row"])
     pieces = F.regexp_extract_all(F.col("text"), F.lit(f"(?s){SPACE}*{SPACE.replace('[', '[^', 1)}+"), F.lit(0))
     joined = F.aggregate("parts", F.struct(F.lit("").alias("text"), F.lit(-1).cast("long").alias("end")), lambda a, p: F.struct(
         F.concat(a["text"], F.when((a["end"] >= 0) & (a["end"] != p["first"]), "\n").otherwise(""),
                  F.array_join(F.slice("_words", (p["first"] + 1).cast("int"), (p["last"] - p["first"]).cast("int")), "")).alias("text"),
         p["last"].alias("end")))["text"]
-    return (texts.join(chosen, same).withColumn("_words", pieces).withColumn("text", F.btrim(joined))
+    return (texts.join(chosen, "_row").withColumn("_words", pieces).withColumn("text", F.btrim(joined))
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 

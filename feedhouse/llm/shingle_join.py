@@ -12,8 +12,8 @@ number of buckets, and a set that may match a larger one also joins the next lev
 *R-tree.* Inside a cell, points are packed into leaves with the largest count of each group as
 the bounding box. Leaves are compared by their boxes first, then point by point.
 
-Links inside a group of copies are too many to list. Each set is first verified against one
-member of its cells; the R-tree then compares only sets that are still in different groups. The
+Links inside a group of copies are too many to list. Each set is first verified against a few
+members drawn from its cells; the R-tree then compares only sets that are still in different groups. The
 groups are those that all links together would give.
 """
 
@@ -32,6 +32,8 @@ from feedhouse.session import run_folder
 GROUPS = 32
 LEAF = 128
 WIDEN = 1.25
+PIVOTS = 4
+SIEVE_WORDS = 1 << 18
 
 
 def shingles(texts: list[str | None], n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,13 +138,29 @@ def _points(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
         run, "doc_id long, row long, set long, size long, counts binary, cells array<long>")
 
 
-def _sets(docs: DataFrame, n_words: int) -> DataFrame:
+def _sieve(wanted: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has the bit of every wanted set, and few others."""
+    word = F.pmod(F.shiftright("set", 6), F.lit(SIEVE_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, cast(set & 63 as int))")
+    rows = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")).toPandas()
+    sieve = np.zeros(SIEVE_WORDS, np.int64)
+    sieve[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return sieve.view(np.uint64)
+
+
+def _sets(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
+    """(set, shingles) of each wanted set. The sieve only spares the join most other sets."""
+    sieve = _sieve(wanted)
+
     def run(batches):
         for part in slices(batches):
             text, code, _, name = _described(part.column("text").to_pylist(), n_words)
-            yield pa.RecordBatch.from_pydict({"set": name, "shingles": _lists(text, code.view(np.int64), len(part))})
+            ok = (sieve[(name >> 6) % SIEVE_WORDS] >> (name & 63).astype(np.uint64)) & np.uint64(1) == 1
+            table = pa.RecordBatch.from_pydict({"set": name, "shingles": _lists(text, code.view(np.int64), len(part))})
+            yield table.filter(pa.array(ok))
 
-    return docs.select("text").mapInArrow(run, "set long, shingles array<long>")
+    return docs.select("text").mapInArrow(run, "set long, shingles array<long>").join(
+        wanted, "set", "left_semi").dropDuplicates(["set"])
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
@@ -172,7 +190,7 @@ def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
 def _linked(pairs: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, counted on the full sets."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    sets = _sets(docs, n_words).join(wanted, "set", "left_semi").dropDuplicates(["set"])
+    sets = _sets(docs, wanted, n_words)
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shingles").alias(f"in_{side}")), side)
     shared = F.size(F.array_intersect("in_a", "in_b"))
@@ -254,12 +272,15 @@ def near_duplicate_groups(docs: DataFrame, n_words: int = 5, percent: int = 80)
     filled.drop("doc_id", "row").dropDuplicates(["set"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     placed = sets.select("set", F.explode("cells").alias("cell"))
-    shared = placed.groupBy("cell").agg(F.min("set").alias("pivot"), F.max("set").alias("_last")).where(
-        F.col("pivot") < F.col("_last")).drop("_last")
+    drawn = F.min(F.struct(F.xxhash64("set", "cell"), "set"))["set"].alias("pivot")
+    shared = placed.groupBy("cell").agg(F.min("set").alias("_low"), F.max("set").alias("_high"), drawn).where(
+        "_low < _high").select("cell", "pivot")
     placed.join(shared, "cell").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    pairs = members.where(F.col("pivot") < F.col("set")).select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
-    first = _possible(pairs, sets, percent).groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
+    pairs = members.where(F.col("pivot") != F.col("set")).select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
+    tries = F.slice(F.sort_array(F.collect_list("a")), 1, PIVOTS)
+    first = (_possible(pairs, sets, percent).groupBy("b").agg(tries.alias("a")).select(F.explode("a").alias("a"), "b")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
     links = _linked(first, docs, n_words, percent).checkpoint()
     labels = connected_components(links, "a", "b").checkpoint()
     known = members.select("cell", "set").join(

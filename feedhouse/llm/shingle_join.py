@@ -29,7 +29,8 @@ from feedhouse.llm.tokens import bounds, mix, slices, split_words
 from feedhouse.operators.graph import connected_components
 from feedhouse.session import run_folder
 
-GROUPS = 32
+GROUPS = 128
+MANY = 255  # this count or more
 LEAF = 128
 WIDEN = 1.25
 PIVOTS = 4
@@ -127,8 +128,8 @@ def _points(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     def run(batches):
         for part in slices(batches):
             text, code, size, name = _described(part.column("text").to_pylist(), n_words)
-            group = text * GROUPS + (code >> np.uint64(59)).astype(np.int64)
-            counts = np.bincount(group, minlength=len(part) * GROUPS).astype("<u4").reshape(-1, GROUPS)
+            group = text * GROUPS + (code >> np.uint64(57)).astype(np.int64)
+            counts = np.minimum(np.bincount(group, minlength=len(part) * GROUPS), MANY).astype(np.uint8).reshape(-1, GROUPS)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "row": part.column("row"), "set": name, "size": size,
                 "counts": pa.array([r.tobytes() for r in counts], pa.binary()),
@@ -164,7 +165,9 @@ def _sets(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+    """The counts of the points in ``column``; one that didn't fit is taken as very large."""
+    counts = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int64)
+    return np.where(counts == MANY, 1 << 40, counts)
 
 
 def may_link(counts_a, counts_b, size_a, size_b, percent: int) -> np.ndarray:
@@ -189,7 +192,7 @@ def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
 
 def _linked(pairs: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, counted on the full sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     sets = _sets(docs, wanted, n_words)
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shingles").alias(f"in_{side}")), side)

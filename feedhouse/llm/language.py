@@ -19,7 +19,7 @@ from feedhouse.llm.common import read
 from feedhouse.llm.tokens import Words, mix, slices, split_words, with_columns
 
 BUCKETS = 1 << 16
-SAMPLE = 1500
+SAMPLE = 400
 STEPS = 128
 UNKNOWN = "und"
 # Words are runs of ASCII letters and of bytes beyond ASCII.
@@ -123,7 +123,7 @@ class LanguageModel:
                 np.where(known, np.clip(share.max(axis=1), 0, 1), 0.0))
 
 
-def fit_languages(labelled: DataFrame, sample: int = SAMPLE, rounds: int = 40) -> LanguageModel:
+def fit_languages(labelled: DataFrame, sample: int = SAMPLE, rounds: int = 30) -> LanguageModel:
     """Fit on about ``sample`` rows of ``labelled`` (key, text, lang), picked by a hash of the key.
 
     Lines of different documents are put one after another in a mixed order, so that the chains
@@ -174,7 +174,7 @@ def _expected_moves(p: np.ndarray, scores: np.ndarray, within: np.ndarray, trans
     """
     a, b = p[:-1][within], p[1:][within]
     joint = a[:, :, None] * b[:, None, :] * np.exp(transitions)
-    for _ in range(8):
+    for _ in range(4):
         joint *= (a / np.maximum(joint.sum(axis=2), 1e-300))[:, :, None]
         joint *= (b / np.maximum(joint.sum(axis=1), 1e-300))[:, None, :]
     return joint.sum(axis=0)

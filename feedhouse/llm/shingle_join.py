@@ -4,10 +4,9 @@ The shingles of a text are hashed into groups and the group counts are a point.
 at most the sum, over the groups, of the smaller count, so most pairs are ruled out by their
 points alone; the others are verified on the full sets. The points are indexed in two steps.
 
-*Cells.* Similar sets differ in few shingles. If the shingles are dealt to more buckets than
-there can be differences, at least one bucket is the same in both sets, so similar sets always
-meet in a cell named by the content of a bucket. Sizes are cut into levels, each with its own
-number of buckets, and a set that may match a larger one also joins the next level.
+*Cells.* Two linked sets share most of their shingles, so they also share one of the rarest few of
+each. Every set joins the cells named by its rarest shingles; common passages, which would gather
+unrelated texts, name hardly any. Which shingles are rare is estimated from counts in hash buckets.
 
 *R-tree.* Inside a cell, points are packed into leaves with the largest count of each group as
 the bounding box. Leaves are compared by their boxes first, then point by point.
@@ -32,7 +31,7 @@ from feedhouse.session import run_folder
 GROUPS = 128
 MANY = 255  # this count or more
 LEAF = 128
-WIDEN = 1.25
+BUCKETS = 1 << 18
 PIVOTS = 4
 SIEVE_WORDS = 1 << 18
 
@@ -59,56 +58,21 @@ def shingles(texts: list[str | None], n_words: int) -> tuple[np.ndarray, np.ndar
     return text[new], code[new]
 
 
-def most_changes(size: int, percent: int) -> int:
-    """In how many shingles two sets can differ, the larger having ``size``, if they are linked."""
-    return 2 * size * (100 - percent) // (100 + percent)
+def rare_part(text: np.ndarray, code: np.ndarray, size: np.ndarray, counts: np.ndarray,
+              percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, shingle) of the rarest shingles of each text, just enough that any two linked
+    sets have one of them in common.
 
-
-def levels(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(largest size, buckets, spare buckets) of each level up to the one after ``largest``.
-
-    The spare buckets are those beyond one more than the possible differences.
+    Linked sets share at least ``percent`` of each one's shingles. With both sorted in one order,
+    the first shared shingle comes before the last ``percent`` of either. Shingles are sorted by how
+    common their bucket in ``counts`` is, then by hash.
     """
-    ends = [next(s for s in range(1, 1000) if most_changes(s + 1, percent) > 0)]
-    while len(ends) < 2 or ends[-2] < largest:
-        ends.append(max(ends[-1] + 1, int(ends[-1] * WIDEN)))
-    needed = np.array([most_changes(e, percent) + 1 for e in ends])
-    return np.array(ends), needed + needed // 10, needed // 10
-
-
-def cells(text: np.ndarray, code: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, cell) such that any two linked, unequal sets have a cell in common.
-
-    Buckets with under three shingles say little and would gather unrelated texts. They are left
-    out as long as they are no more than the spare buckets, which can't cost a link.
-    """
-    ends, buckets, spare = levels(int(size.max(initial=1)), percent)
-    own = np.searchsorted(ends, size)
-    found = []
-    for up in (0, 1):
-        # On the lowest level only equal sets are linked. A set also joins the next level if it may
-        # match a set that is just too large for its own.
-        joins = (size > 0) & (100 * size >= percent * (ends[own] + 1) if up else own > 0)
-        level = np.where(joins, own + up, 0)
-        k = np.where(joins, buckets[level], 0)
-        base = np.cumsum(k) - k
-        mine = joins[text]
-        t, c = text[mine], code[mine]
-        at = base[t] + (mix(c + level[t].astype(np.uint64)) % np.maximum(k[t], 1).astype(np.uint64)).astype(np.int64)
-        n, all_ = int(k.sum()), np.repeat(np.arange(len(size)), k)
-        low = np.bincount(at, (c & np.uint64(0xFFFFFFFF)).astype(np.float64), n).astype(np.uint64)
-        high = np.bincount(at, (c >> np.uint64(32)).astype(np.float64), n).astype(np.uint64)
-        held = np.bincount(at, minlength=n)
-        least = np.zeros(len(size), np.int64)
-        for s in (1, 2, 3):
-            least[np.bincount(all_, held < s, len(size)) <= spare[level]] = s
-        keep = held >= least[all_]
-        number = np.arange(n) - base[all_]
-        name = mix(low + (high << np.uint64(32)) + mix(np.uint64(1 << 20) * level[all_].astype(np.uint64) + number.astype(np.uint64)))
-        found.append((all_[keep], name[keep]))
-    owner, cell = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(owner, kind="stable")
-    return owner[order], cell[order].view(np.int64)
+    common = counts[(code % np.uint64(len(counts))).astype(np.int64)]
+    order = np.lexsort((common, text))
+    text, code = text[order], code[order]
+    place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
+    early = place <= (size * (100 - percent) // 100)[text]
+    return text[early], code[early].view(np.int64)
 
 
 def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
@@ -124,7 +88,25 @@ def _described(texts: list[str | None], n_words: int) -> tuple[np.ndarray, np.nd
     return text, code, size, mix(total[cut[1:]] - total[cut[:-1]] + size.astype(np.uint64)).view(np.int64)
 
 
+def _bucket_counts(docs: DataFrame, n_words: int) -> np.ndarray:
+    """How many shingles of all texts fall into each of a fixed number of hash buckets."""
+    def run(batches):
+        seen = np.zeros(BUCKETS, np.int64)
+        for part in slices(batches):
+            _, code = shingles(part.column("text").to_pylist(), n_words)
+            seen += np.bincount((code % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"bucket": used.astype(np.int32), "n": seen[used]})
+
+    rows = docs.select("text").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[rows["bucket"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    return counts
+
+
 def _points(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    common = _bucket_counts(docs, n_words)
+
     def run(batches):
         for part in slices(batches):
             text, code, size, name = _described(part.column("text").to_pylist(), n_words)
@@ -133,7 +115,7 @@ def _points(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "row": part.column("row"), "set": name, "size": size,
                 "counts": pa.array([r.tobytes() for r in counts], pa.binary()),
-                "cells": _lists(*cells(text, code, size, percent), len(part))})
+                "cells": _lists(*rare_part(text, code, size, common, percent), len(part))})
 
     return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row")).mapInArrow(
         run, "doc_id long, row long, set long, size long, counts binary, cells array<long>")

@@ -8,7 +8,7 @@ points alone; the others are verified on the full sets. The points are indexed i
 each. Every set joins the cells named by its rarest shingles; common passages, which would gather
 unrelated texts, name hardly any. Which shingles are rare is estimated from counts in hash buckets.
 
-*R-tree.* Inside a cell, points are packed into leaves with the largest count of each group as
+*R-tree.* Inside a cell, points are packed into leaves, each with the largest counts of its points as
 the bounding box. Leaves are compared by their boxes first, then point by point.
 
 Links inside a group of copies are too many to list. Each set is first verified against a few
@@ -30,6 +30,7 @@ from feedhouse.session import run_folder
 
 GROUPS = 128
 MANY = 255  # this count or more
+BOX = 16  # sides of a leaf's bounding box, each for the sum of neighbouring groups
 LEAF = 128
 BUCKETS = 1 << 18
 PIVOTS = 4
@@ -152,6 +153,13 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return np.where(counts == MANY, 1 << 40, counts)
 
 
+def _packed(points: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sets, labels, sizes and counts of a leaf's points."""
+    n = len(points) // (24 + GROUPS)
+    name, label, size = np.frombuffer(points, "<i8", 3 * n).reshape(3, n)
+    return name, label, size, _vectors(pa.array([points[24 * n:]]))
+
+
 def may_link(counts_a, counts_b, size_a, size_b, percent: int) -> np.ndarray:
     """Whether the summed minima of two points leave room for a link."""
     return (100 + percent) * np.minimum(counts_a, counts_b).sum(axis=-1) >= percent * (size_a + size_b)
@@ -189,6 +197,7 @@ def _leaves(rows: DataFrame) -> DataFrame:
             if not len(part):
                 continue
             cell, label, size, name = (part.column(c).to_numpy() for c in ("cell", "label", "size", "set"))
+            raw = part.column("counts").to_pylist()
             counts = _vectors(part.column("counts"))
             new = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
             length = np.diff(np.append(new, len(cell)))
@@ -197,11 +206,12 @@ def _leaves(rows: DataFrame) -> DataFrame:
             ends = np.append(first, len(cell))
             held = list(zip(ends, ends[1:]))
             yield pa.RecordBatch.from_pydict({
-                "cell": cell[first], "top": pa.array(np.maximum.reduceat(counts, first).tolist(), pa.list_(pa.int64())),
+                "cell": cell[first], "top": pa.array(np.maximum.reduceat(counts.reshape(len(counts), BOX, -1).sum(axis=2), first).tolist(),
+                                              pa.list_(pa.int64())),
                 "smallest": np.minimum.reduceat(size, first), "largest": np.maximum.reduceat(size, first),
                 "low_label": np.minimum.reduceat(label, first), "high_label": np.maximum.reduceat(label, first),
-                "points": pa.array([np.column_stack([name[a:b], label[a:b], size[a:b], counts[a:b]]).astype("<i8").tobytes()
-                                    for a, b in held], pa.binary())})
+                "points": pa.array([np.stack([name[a:b], label[a:b], size[a:b]]).astype("<i8").tobytes()
+                                    + b"".join(raw[a:b]) for a, b in held], pa.binary())})
 
     keys = ["cell", "label", "size", "set"]
     return (rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
@@ -229,12 +239,12 @@ def _tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
     def run(batches):
         for part in batches:
             for x, y in zip(part.column("points_a").to_pylist(), part.column("points_b").to_pylist()):
-                x, y = (np.frombuffer(p, "<i8").reshape(-1, GROUPS + 3) for p in (x, y))
-                ok = may_link(x[:, None, 3:], y[None, :, 3:], x[:, None, 2], y[None, :, 2], percent)
-                i, j = np.nonzero(ok & (x[:, None, 1] != y[None, :, 1]))
+                (set_x, label_x, size_x, counts_x), (set_y, label_y, size_y, counts_y) = _packed(x), _packed(y)
+                ok = may_link(counts_x[:, None], counts_y[None], size_x[:, None], size_y[None], percent)
+                i, j = np.nonzero(ok & (label_x[:, None] != label_y[None]))
                 if len(i):
                     yield pa.RecordBatch.from_pydict({
-                        "a": np.minimum(x[i, 0], y[j, 0]), "b": np.maximum(x[i, 0], y[j, 0])})
+                        "a": np.minimum(set_x[i], set_y[j]), "b": np.maximum(set_x[i], set_y[j])})
 
     return near.select("points_a", "points_b").mapInArrow(run, "a long, b long").distinct()
 
@@ -257,9 +267,10 @@ def near_duplicate_groups(docs: DataFrame, n_words: int = 5, percent: int = 80)
     filled.drop("doc_id", "row").dropDuplicates(["set"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     placed = sets.select("set", F.explode("cells").alias("cell"))
-    drawn = F.min(F.struct(F.xxhash64("set", "cell"), "set"))["set"].alias("pivot")
-    shared = placed.groupBy("cell").agg(F.min("set").alias("_low"), F.max("set").alias("_high"), drawn).where(
-        "_low < _high").select("cell", "pivot")
+    # The smallest exclusive or with a hash of the cell draws one of its sets, another in each cell.
+    salt = F.xxhash64("cell")
+    shared = placed.groupBy("cell").agg(F.count("*").alias("n"), F.min(F.col("set").bitwiseXOR(salt)).alias("drawn")).where(
+        "n > 1").select("cell", F.col("drawn").bitwiseXOR(salt).alias("pivot"))
     placed.join(shared, "cell").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     pairs = members.where(F.col("pivot") != F.col("set")).select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()

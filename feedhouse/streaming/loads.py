@@ -1,5 +1,8 @@
-"""Feeds as they arrive: a landing folder receives one Parquet file per load, and each trigger
-of a streaming query takes exactly one new file (one load).
+"""Feeds as they arrive, load by load.
+
+A load may lie in any number of files. Its sender writes them to a folder of their own and then
+announces the load with one small manifest file. The streams read the manifest, one entry per
+trigger, and take the whole folder that it names, so a load is always applied at once.
 
 Every query keeps its own checkpoint. Writes are keyed by load id (a fact partition, a table
 version), so a micro-batch replayed after a restart rewrites the same data or is skipped:
@@ -13,21 +16,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse import schemas
-from feedhouse.functions.time import DEFAULT_CLOCK, LoadClock, parse_time
+from feedhouse.functions.time import parse_time
 from feedhouse.plans.staging import STAGERS
 from feedhouse.plans.warehouse import Warehouse
 from feedhouse.sources import storage
 
 
-def read_arrivals(spark: SparkSession, landing: str, feed: str) -> DataFrame:
-    """The landing folder of a feed as a stream, one file (one load) per trigger."""
-    return (spark.readStream.schema(schemas.feed_ddl(feed)).option("maxFilesPerTrigger", 1)
-            .parquet(landing))
+MANIFEST = "batch_id bigint, folder string"
+
+
+def announce_load(spark: SparkSession, landing: str, load: int, folder: str) -> None:
+    """Tell the streams over ``landing`` that all files of a load are in ``folder``."""
+    entry = spark.createDataFrame([(load, folder)], MANIFEST).coalesce(1)
+    entry.write.mode("errorifexists").json(f"{landing}/manifest/{load:05d}")
+
+
+def read_arrivals(spark: SparkSession, landing: str) -> DataFrame:
+    """The manifest of a landing folder as a stream, one load per trigger."""
+    return (spark.readStream.schema(MANIFEST).option("maxFilesPerTrigger", 1)
+            .json(f"{landing}/manifest/*"))
 
 
-def _loads_in(batch: DataFrame) -> list[int]:
-    """The load ids inside one micro-batch (one, by construction of the source)."""
-    return [r[0] for r in batch.select("batch_id").distinct().orderBy("batch_id").collect()]
+def _announced(batch: DataFrame, feed: str) -> list[tuple[int, DataFrame]]:
+    """Load id and raw records of each load in one micro-batch of the manifest, in order."""
+    reader = batch.sparkSession.read.schema(schemas.feed_ddl(feed))
+    entries = batch.orderBy("batch_id").collect()
+    return [(e.batch_id, reader.parquet(e.folder)) for e in entries]
 
 
 def append_facts_stream(stream: DataFrame, wh: Warehouse, feed: str,
@@ -36,8 +50,8 @@ def append_facts_stream(stream: DataFrame, wh: Warehouse, feed: str,
     clock = wh.clock
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        staged = STAGERS[feed](batch, clock)
-        storage.write_partition(staged, wh.fact_path(feed), ["batch_id"])
+        for _, raw in _announced(batch, feed):
+            storage.write_partition(STAGERS[feed](raw, clock), wh.fact_path(feed), ["batch_id"])
 
     return (stream.writeStream.foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -47,8 +61,8 @@ def merge_business_stream(stream: DataFrame, wh: Warehouse, checkpoint: str) ->
     """Upsert each arriving load of business records into the versioned snapshot."""
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        for load in _loads_in(batch):
-            wh.merge_business_batch(batch, load)
+        for load, raw in _announced(batch, "business"):
+            wh.merge_business_batch(raw, load)
 
     return (stream.writeStream.foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -59,13 +73,18 @@ def merge_user_stream(stream: DataFrame, wh: Warehouse, checkpoint: str) -> Stre
     the dimension's stored load id is recognised as a replay and skipped."""
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        for load in _loads_in(batch):
-            wh.merge_user_batch(batch, load)
+        for load, raw in _announced(batch, "user"):
+            wh.merge_user_batch(raw, load)
 
     return (stream.writeStream.foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def read_records(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+    """The records themselves as a stream; a run takes all files that have arrived since the last."""
+    return spark.readStream.schema(schemas.feed_ddl(feed)).parquet(f"{landing}/load/*")
+
+
 def daily_review_counts(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Per business and calendar day: distinct reviews and rows, over an event-time watermark.
 
@@ -101,6 +120,3 @@ def latest_counts(spark: SparkSession, path: str) -> DataFrame:
     log = spark.read.schema("business_id string, review_date date, reviews bigint, rows bigint, "
                             "version bigint").parquet(path)
     return keep_max(log, ["business_id", "review_date"], ["version"]).drop("version")
-
-
-CLOCK: LoadClock = DEFAULT_CLOCK

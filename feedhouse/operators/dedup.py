@@ -1,7 +1,7 @@
 """Keep one row per key.
 
 The feeds carry no change time, so "latest" is an ordering the caller names. The operator is a
-grouped ``max_by`` over a struct: Spark aggregates partially on the map side before the
+grouped maximum over a struct: Spark aggregates partially on the map side before the
 shuffle, so a key that holds a third of all rows is reduced inside each input partition and
 never lands whole in one task.
 """
@@ -34,11 +34,13 @@ def keep_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] =
     payload = [c for c in df.columns if c not in keys]
     if not payload:
         return df.select(*keys).distinct()
-    ordering = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
     extra = extra or {}
-    picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*payload), ordering).alias("_row"),
-                   *[agg.alias(name) for name, agg in extra.items()]))
+    if tie_break_rest and not ignore:  # the ordering holds every column, so each is sent once
+        first = [c if isinstance(c, str) else c.alias(f"_o{i}") for i, c in enumerate(order)]
+        row = F.max(F.struct(*first, *[c for c in payload if c not in named]))
+    else:
+        row = F.max_by(F.struct(*payload), F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)]))
+    picked = df.groupBy(*keys).agg(row.alias("_row"), *[agg.alias(name) for name, agg in extra.items()])
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload],
                          *extra.keys()).select(*df.columns, *extra.keys())
 

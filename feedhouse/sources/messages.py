@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from feedhouse import schemas
 
@@ -52,9 +53,9 @@ def _fits(expected: Column, t: Column) -> Column:
     """Whether a JSON value whose ``schema_of_variant`` is ``t`` fits the expected kind.
 
     Unknown fields (no expected kind) and JSON null always fit. Whole numbers are integers or
-    decimals of scale 0 that fit a bigint.
+    decimals of scale 0, of any size.
     """
-    whole = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(([0-9]|1[0-8]),0\)$")
+    whole = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
     number = whole | t.isin("DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     return (expected.isNull() | (t == "VOID")
             | ((expected == "string") & (t == "STRING"))
@@ -74,8 +75,12 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     kinds = F.create_map(*[F.lit(x) for kv in _kind_table().items() for x in kv])
     ids = F.create_map(*[F.lit(x) for kv in TOPIC_IDS.items() for x in kv])
     distinct = messages.dropDuplicates(MESSAGE_ID)
-    parsed = distinct.withColumn("_v", F.try_parse_json("value")).withColumn(
-        "_fields", F.try_variant_get("_v", "$", "map<string,variant>"))
+    # The parser ignores what follows a complete value. Inside a list with a known second item,
+    # text after the object breaks the list or moves that item.
+    listed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit(",0]")))
+    alone = (F.try_variant_get("_v", "$[1]", "int") == 0) & F.try_variant_get("_v", "$[2]", "variant").isNull()
+    parsed = distinct.withColumn("_v", listed).withColumn(
+        "_fields", F.when(alone, F.try_variant_get("_v", "$[0]", "map<string,variant>")))
     id_value = F.element_at("_fields", F.element_at(ids, F.col("topic")))
     id_missing = id_value.isNull() | (F.schema_of_variant(id_value) == "VOID")
     wrong_kind = F.exists(F.map_entries("_fields"), lambda e: ~_fits(
@@ -90,12 +95,19 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 
 
 def decode_messages(validated: DataFrame, topic: str) -> DataFrame:
-    """Valid messages of one topic decoded with the topic's declared raw schema."""
-    schema = schemas.struct_of(schemas.RAW_FEEDS[topic])
+    """Valid messages of one topic decoded with the topic's declared raw schema.
+
+    Whole numbers may be written as ``5.0``; one too large for its column is null.
+    """
+    declared = schemas.struct_of(schemas.RAW_FEEDS[topic])
+    schema = StructType([StructField(f.name, DecimalType(38, 0)) if f.dataType == LongType() else f
+                         for f in declared])
     rows = validated.where(F.col("valid") & (F.col("topic") == topic))
     decoded = rows.select("kafka_partition", "kafka_offset",
                           F.from_json("value", schema).alias("r"))
-    return decoded.select("kafka_partition", "kafka_offset", "r.*")
+    fields = [F.col(f"r.{f.name}").try_cast(f.dataType).alias(f.name) if f.dataType == LongType()
+              else F.col(f"r.{f.name}") for f in declared]
+    return decoded.select("kafka_partition", "kafka_offset", *fields)
 
 
 def quarantined(validated: DataFrame) -> DataFrame:

@@ -46,15 +46,15 @@ def serve_business_dim(snapshot: DataFrame, first_loaded: DataFrame) -> DataFram
         F.coalesce(F.col("created_ts"), F.col("upd_ts")).alias("created_ts"), "upd_ts")
 
 
-def first_business_load(business_stage: DataFrame) -> DataFrame:
-    return (business_stage.where(F.col("business_id").isNotNull())
-            .groupBy(*warehouse.BUSINESS_KEYS).agg(F.min("upd_ts").alias("created_ts")))
-
-
-def republished_created(previous_dim: DataFrame) -> DataFrame:
-    """``created_ts`` per key from an earlier publication of the business dimension."""
-    return previous_dim.select(F.col("business_table_pk").alias("business_id"), "category",
-                               "created_ts")
+def first_business_load(business_stage: DataFrame, published: DataFrame | None = None) -> DataFrame:
+    """``created_ts`` of each key: its first load in ``business_stage``, or the time it already has
+    in ``published``, the previous publication of the dimension."""
+    times = business_stage.where(F.col("business_id").isNotNull()).select(
+        *warehouse.BUSINESS_KEYS, F.col("upd_ts").alias("created_ts"))
+    if published is not None:
+        times = times.unionByName(published.select(
+            F.col("business_table_pk").alias("business_id"), "category", "created_ts"))
+    return times.groupBy(*warehouse.BUSINESS_KEYS).agg(F.min("created_ts").alias("created_ts"))
 
 
 USER_DIM_RENAMES = {

@@ -17,6 +17,8 @@ from feedhouse import schemas
 from feedhouse.functions.text import clean_tokens, clock_text, split_range
 from feedhouse.functions.time import DEFAULT_CLOCK, LoadClock, parse_time
 from feedhouse.operators.dedup import keep_max
+from feedhouse.session import run_folder
+from feedhouse.sources import storage
 from feedhouse.sources.feeds import Feeds
 
 LOAD = "batch_id"
@@ -150,23 +152,28 @@ def staged(feeds: Feeds, feed: str, clock: LoadClock = DEFAULT_CLOCK) -> DataFra
     return STAGERS[feed](feeds.raw(feed), clock)
 
 
-# Jobs over a feed folder: every load staged, tagged with its batch_id.
+# Jobs over a feed folder: every load staged, tagged with its batch_id, and stored.
+
+def _stage_job(spark: SparkSession, feed_dir: str, feed: str) -> DataFrame:
+    rows = staged(Feeds(spark, feed_dir), feed)
+    return storage.replace_table(rows, f"{run_folder(spark, 'stage')}/{feed}", rows.schema)
+
 
 def stage_business_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return staged(Feeds(spark, feed_dir), "business")
+    return _stage_job(spark, feed_dir, "business")
 
 
 def stage_user_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return staged(Feeds(spark, feed_dir), "user")
+    return _stage_job(spark, feed_dir, "user")
 
 
 def stage_review_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return staged(Feeds(spark, feed_dir), "review")
+    return _stage_job(spark, feed_dir, "review")
 
 
 def stage_tip_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return staged(Feeds(spark, feed_dir), "tip")
+    return _stage_job(spark, feed_dir, "tip")
 
 
 def stage_checkin_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return staged(Feeds(spark, feed_dir), "checkin")
+    return _stage_job(spark, feed_dir, "checkin")

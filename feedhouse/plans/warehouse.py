@@ -89,6 +89,10 @@ class Warehouse:
         staged = STAGERS[feed](raw, self.clock)
         return storage.replace_table(staged, self.stage_path(feed), staged.schema)
 
+    def read_stage(self, feed: str) -> DataFrame:
+        """The stage table as the feed's latest load left it."""
+        return self.spark.read.schema(f"batch_id bigint, {schemas.STAGE_TABLES[feed]}").parquet(self.stage_path(feed))
+
     # -- business snapshot and its dated history
 
     def history_loads(self) -> list[int]:
@@ -197,10 +201,12 @@ class Warehouse:
         storage.write_partition(staged, self.fact_path(feed), FACT_PARTITION)
         return self.read_fact(feed)
 
+    def append_load(self, feeds: Feeds, feed: str, load: int) -> None:
+        """Stage one load and make it the fact table's partition of that load."""
+        storage.replace_partition(self.stage(feeds, feed, load - 1, load), self.fact_path(feed), {"batch_id": load})
+
     def read_fact(self, feed: str) -> DataFrame:
-        ddl = {"review": schemas.STAGE_REVIEW, "tip": schemas.STAGE_TIP,
-               "checkin": schemas.STAGE_CHECKIN}[feed]
-        return (self.spark.read.schema(f"{ddl}, batch_id bigint").parquet(self.fact_path(feed))
+        return (self.spark.read.schema(f"{schemas.STAGE_TABLES[feed]}, batch_id bigint").parquet(self.fact_path(feed))
                 .select(*_fact_columns(feed)))
 
 
@@ -213,9 +219,7 @@ def feed_loads(feeds: Feeds, feed: str) -> list[int]:
 # ---------------------------------------------------------------- jobs over a feed folder
 
 def _fact_columns(feed: str) -> list[str]:
-    ddl = {"review": schemas.STAGE_REVIEW, "tip": schemas.STAGE_TIP,
-           "checkin": schemas.STAGE_CHECKIN}[feed]
-    return ["batch_id", *schemas.names(ddl)]
+    return ["batch_id", *schemas.names(schemas.STAGE_TABLES[feed])]
 
 
 def load_business_snapshot_job(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -84,6 +84,14 @@ SCD_COLUMNS = "scd_start_date timestamp, scd_end_date timestamp, scd_active int"
 
 USER_DIM_FINAL = f"{STAGE_USER}, {SCD_COLUMNS}"
 
+STAGE_TABLES = {
+    "business": STAGE_BUSINESS,
+    "user": STAGE_USER,
+    "review": STAGE_REVIEW,
+    "tip": STAGE_TIP,
+    "checkin": STAGE_CHECKIN,
+}
+
 
 def struct_of(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)

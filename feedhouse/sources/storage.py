@@ -98,6 +98,21 @@ def write_partition(df: DataFrame, path: str, partition_cols: list[str]) -> None
      .partitionBy(*partition_cols).parquet(path))
 
 
+def _partition_path(path: str, partition: dict[str, int]) -> str:
+    return "/".join([path.rstrip("/"), *[f"{k}={v}" for k, v in partition.items()]])
+
+
+def replace_partition(df: DataFrame, path: str, partition: dict[str, int]) -> None:
+    """Write ``df`` as exactly one named partition. An empty ``df`` leaves it empty, which a
+    dynamic overwrite can't do: that touches only partitions it has rows for."""
+    df.drop(*partition).write.mode("overwrite").parquet(_partition_path(path, partition))
+
+
+def is_complete(spark: SparkSession, path: str, partition: dict[str, int]) -> bool:
+    """Whether a :func:`replace_partition` of this partition has committed."""
+    return exists(spark, f"{_partition_path(path, partition)}/_SUCCESS")
+
+
 def recover_partitions(spark: SparkSession, table: str) -> None:
     """Register every partition folder found under a catalog table's location."""
     spark.catalog.recoverPartitions(table)

@@ -50,8 +50,8 @@ def append_facts_stream(stream: DataFrame, wh: Warehouse, feed: str,
     clock = wh.clock
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        for _, raw in _announced(batch, feed):
-            storage.write_partition(STAGERS[feed](raw, clock), wh.fact_path(feed), ["batch_id"])
+        for load, raw in _announced(batch, feed):
+            storage.replace_partition(STAGERS[feed](raw, clock), wh.fact_path(feed), {"batch_id": load})
 
     return (stream.writeStream.foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

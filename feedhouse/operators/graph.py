@@ -27,9 +27,13 @@ def _both_ways(e: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    """Link every larger neighbour of each vertex to the smallest vertex of its neighbourhood."""
+    """Link every larger neighbour of each vertex to the smallest vertex of its neighbourhood.
+
+    A component's centre has an edge to each of its vertices. The minima are checkpointed because Spark
+    splits such a hot key only if both sides of the join are exchanged just for it.
+    """
     sym = _both_ways(e)
-    mins = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    mins = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     linked = sym.where(F.col("v") > F.col("u")).join(mins, "u")
     return _canonical(linked, "v", "m")
 

@@ -3,6 +3,7 @@ deterministic stratified sample."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +36,12 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, report_share: float
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct count of ``col`` per key (relative standard deviation ``rsd``)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("estimate"))
+    """HyperLogLog distinct count of ``col`` per key (relative standard deviation ``rsd``).
+
+    The sketch of a key with few values is a short list, so rare keys cost little in the shuffle.
+    """
+    registers = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, registers)).alias("estimate"))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: Column,

@@ -9,7 +9,7 @@ probability about ``1 - (1 - s**rows)**bands``: 0.9996 at s = 0.8 for the defaul
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.session import shared_root
@@ -33,34 +33,55 @@ def minhash_bands(sets: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:
 
     One-permutation hashing (Li, Owen and Zhang, NIPS 2012): each shingle is hashed once, the
     hash picks one of ``bands * rows`` bins and a second hash orders the shingles inside it; a
-    bin's minimum is one signature entry. Two grouped aggregations build the signature and the
-    band keys, both combined map-side, with no per-shingle loop over hash functions.
+    bin's minimum is one signature entry. A short text leaves bins empty. Each of those copies a
+    filled bin that a hash of both bin numbers draws (Shrivastava, "Optimal Densification", ICML
+    2017), so that a band agrees only if several shingles do.
     """
     n = bands * rows
     per_shingle = (sets.select("id", F.explode("shingles").alias("s"))
                    .select("id", F.xxhash64("s").alias("h")))
-    bins = per_shingle.groupBy("id", F.pmod("h", F.lit(n)).alias("bin")).agg(
+    bins = per_shingle.groupBy("id", F.pmod("h", F.lit(n)).cast("int").alias("bin")).agg(
         F.min(F.xxhash64("h", F.lit(n))).alias("m"))
-    return bins.groupBy("id", F.floor(F.col("bin") / rows).alias("band")).agg(
-        F.xxhash64(F.array_sort(F.collect_list(F.struct("bin", "m")))).alias("h"))
+    filled = bins.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("bin", "m"))).alias("bins"))
+
+    def entry(i: Column) -> Column:
+        own = F.filter("bins", lambda b: b["bin"] == i)
+        drawn = F.array_min(F.transform("bins", lambda b: F.struct(F.xxhash64(i, b["bin"]).alias("draw"), b["m"].alias("m"))))
+        return F.when(F.size(own) > 0, own[0]["m"]).otherwise(drawn["m"])
+
+    signature = F.when(F.size("bins") == n, F.col("bins.m")).otherwise(
+        F.transform(F.sequence(F.lit(0), F.lit(n - 1)), entry))
+    return filled.select("id", signature.alias("sig")).select("id", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "h"))
+
+
+def candidate_pairs(sets: DataFrame, bands: int = 20, rows: int = 5) -> DataFrame:
+    """Distinct pairs (a < b) of sets that agree on at least one band."""
+    b = minhash_bands(sets, bands, rows).checkpoint()
+    return (b.alias("x").join(b.alias("y"), ["band", "h"])
+            .where(F.col("x.id") < F.col("y.id"))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
 
 
 def near_duplicates(sets: DataFrame, threshold: float, bands: int = 20,
                     rows: int = 5) -> DataFrame:
     """Pairs (a < b) whose exact Jaccard similarity is at least ``threshold``.
 
-    The shingle sets and the band keys are each used twice; both are checkpointed to the shared
-    checkpoint folder so the text is split and hashed once, not once per use.
+    Texts with equal shingle sets are searched for once, under a hash of the set, and listed as
+    pairs only at the end. The sets are checkpointed to the shared checkpoint folder so the text is
+    split and hashed once, not once per use.
     """
     shared_root(sets.sparkSession)
-    sets = sets.checkpoint()
-    b = minhash_bands(sets, bands, rows).checkpoint()
-    cand = (b.alias("x").join(b.alias("y"), ["band", "h"])
-            .where(F.col("x.id") < F.col("y.id"))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    scored = cand.join(left, "a").join(right, "b").select(
+    sets = sets.select("id", F.array_sort("shingles").alias("shingles")).withColumn(
+        "set", F.md5(F.array_join("shingles", "\n"))).checkpoint()
+    distinct = sets.select(F.col("set").alias("id"), "shingles").dropDuplicates(["id"])
+    left, right = (distinct.select(F.col("id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
+    scored = candidate_pairs(distinct, bands, rows).join(left, "a").join(right, "b").select(
         "a", "b", (F.size(F.array_intersect("sa", "sb"))
                    / F.size(F.array_union("sa", "sb"))).alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
+    near = scored.where(F.col("similarity") >= threshold)
+    x, y = (sets.select(F.col("set").alias(s), F.col("id").alias(i)) for s, i in (("a", "x"), ("b", "y")))
+    copies = x.join(y, F.col("a") == F.col("b")).where(F.col("x") < F.col("y")).withColumn("similarity", F.lit(1.0))
+    return near.join(x, "a").join(y, "b").unionByName(copies).select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "similarity")

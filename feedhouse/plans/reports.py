@@ -13,7 +13,8 @@ from pyspark.sql.window import Window
 from feedhouse import schemas
 from feedhouse.functions.rows import changed_columns
 from feedhouse.functions.time import DEFAULT_CLOCK, LoadClock, parse_time
-from feedhouse.operators.dedup import keep_max, top_n
+from feedhouse.operators.dedup import top_n
+from feedhouse.operators.history import replay_snapshot
 from feedhouse.plans import warehouse
 from feedhouse.plans.records import latest_business_records, latest_user_records, user_elite_years
 from feedhouse.plans.serving import Published
@@ -176,49 +177,54 @@ def business_upsert_branches(business_stage: DataFrame, last_load: int) -> DataF
     return flags.select(*warehouse.BUSINESS_KEYS, branch.alias("branch"))
 
 
-def history_as_of(history: DataFrame, as_of: str) -> DataFrame:
-    """The history partition with the latest date on or before ``as_of``."""
-    dated = history.withColumn("snapshot_date", F.make_date("year", "month", "day"))
-    eligible = dated.where(F.col("snapshot_date") <= F.lit(as_of).cast("date"))
-    latest = eligible.select(F.max("snapshot_date")).scalar()
-    return (eligible.where(F.col("snapshot_date") == latest)
-            .select(*warehouse.SNAPSHOT_COLUMNS, "snapshot_date"))
+def load_on(day: str, clock: LoadClock = DEFAULT_CLOCK) -> int:
+    """The load that runs on a date given as ``yyyy-MM-dd``."""
+    return clock.load_number(*map(int, day.split("-")))
 
 
-def _partition(history: DataFrame, day: str) -> DataFrame:
-    d = F.lit(day).cast("date")
-    return history.where((F.col("year") == F.year(d)) & (F.col("month") == F.month(d))
-                         & (F.col("day") == F.dayofmonth(d)))
+def snapshot_as_of(business_stage: DataFrame, as_of: str, last_load: int,
+                   clock: LoadClock = DEFAULT_CLOCK) -> DataFrame:
+    """The snapshot as its history has it for the latest load date on or before ``as_of``; empty
+    if that is before the first load. Only the loads up to that date are read."""
+    load = min(load_on(as_of, clock), last_load)
+    rows = replay_snapshot(business_stage, warehouse.BUSINESS_KEYS, through=load)
+    return rows.select(*warehouse.SNAPSHOT_COLUMNS, clock.load_date(load).alias("snapshot_date"))
 
 
-def snapshot_diff(history: DataFrame, date_from: str, date_to: str) -> DataFrame:
+def snapshot_diff(business_stage: DataFrame, date_from: str, date_to: str,
+                  clock: LoadClock = DEFAULT_CLOCK) -> DataFrame:
+    """Keys that are new or different in the snapshot of ``date_to`` against that of ``date_from``.
+
+    Both snapshots come from one aggregation by key. A date without a load has the snapshot of the
+    load before it.
+    """
     compared = [c for c in warehouse.SNAPSHOT_COLUMNS
                 if c not in warehouse.BUSINESS_KEYS and c != "upd_ts"]
-    later = _partition(history, date_to).where(F.col("business_id").isNotNull()).alias("n")
-    earlier = _partition(history, date_from).where(F.col("business_id").isNotNull()).alias("o")
-    joined = later.join(earlier, [F.col("n.business_id") == F.col("o.business_id"),
-                                  F.col("n.category") == F.col("o.category")], "left")
+    load = F.col("batch_id")
+
+    def state_after(last: int) -> F.Column:
+        return F.max_by(F.when(load <= last, F.struct(*compared)), F.when(load <= last, load))
+
+    both = (business_stage.where(F.col("business_id").isNotNull() & (load <= load_on(date_to, clock)))
+            .groupBy(*warehouse.BUSINESS_KEYS)
+            .agg(state_after(load_on(date_from, clock)).alias("o"), state_after(load_on(date_to, clock)).alias("n")))
     diff = changed_columns([(c, F.col(f"n.{c}"), F.col(f"o.{c}")) for c in compared])
-    added = F.col("o.business_id").isNull()
-    out = joined.select(F.col("n.business_id").alias("business_id"),
-                        F.col("n.category").alias("category"),
-                        F.when(added, "added").otherwise("changed").alias("change"),
-                        F.when(added, F.array().cast("array<string>")).otherwise(diff)
-                        .alias("changed_columns"))
+    added = F.col("o").isNull()
+    out = both.select(*warehouse.BUSINESS_KEYS, F.when(added, "added").otherwise("changed").alias("change"),
+                      F.when(added, F.array().cast("array<string>")).otherwise(diff).alias("changed_columns"))
     return out.where((F.col("change") == "added") | (F.size("changed_columns") > 0))
 
 
-def star_changes(history: DataFrame) -> DataFrame:
-    """Dates on which a key's star rating differs from its previous history date."""
-    dated = (history.where(F.col("business_id").isNotNull())
-             .select("business_id", "category", "star_rating",
-                     F.make_date("year", "month", "day").alias("snapshot_date")))
-    w = Window.partitionBy("business_id", "category").orderBy("snapshot_date")
-    prev = dated.withColumn("old_rating", F.lag("star_rating").over(w)).withColumn(
-        "_has_prev", F.lag("snapshot_date").over(w).isNotNull())
-    return prev.where(F.col("_has_prev") & ~F.col("old_rating").eqNullSafe(F.col("star_rating"))
-                      ).select("business_id", "category", "snapshot_date", "old_rating",
-                               F.col("star_rating").alias("new_rating"))
+def star_changes(business_stage: DataFrame, clock: LoadClock = DEFAULT_CLOCK) -> DataFrame:
+    """Dates on which a key's star rating differs from that of the day before. The rating can change
+    only with a load that carries the key, so each load's row is compared with the key's previous one."""
+    w = Window.partitionBy(*warehouse.BUSINESS_KEYS).orderBy("batch_id")
+    rows = (business_stage.where(F.col("business_id").isNotNull())
+            .select(*warehouse.BUSINESS_KEYS, "batch_id", F.col("star_rating").alias("new_rating"),
+                    F.lag("star_rating").over(w).alias("old_rating"), F.lag("batch_id").over(w).alias("_before")))
+    changed = rows.where(F.col("_before").isNotNull() & ~F.col("old_rating").eqNullSafe(F.col("new_rating")))
+    return changed.select(*warehouse.BUSINESS_KEYS, clock.load_date("batch_id").alias("snapshot_date"),
+                          "old_rating", "new_rating")
 
 
 def closed_versions(dim: DataFrame, clock: LoadClock = DEFAULT_CLOCK) -> DataFrame:
@@ -316,16 +322,17 @@ def business_upsert_branches_job(spark: SparkSession, feed_dir: str) -> DataFram
 
 def business_history_as_of_job(spark: SparkSession, feed_dir: str,
                                as_of: str = "2026-03-15") -> DataFrame:
-    return history_as_of(warehouse.business_history_all(Feeds(spark, feed_dir)), as_of)
+    p = Published(spark, feed_dir)
+    return snapshot_as_of(p.stage("business"), as_of, warehouse.feed_loads(p.feeds, "business")[-1])
 
 
 def business_snapshot_diff_job(spark: SparkSession, feed_dir: str, date_from: str = "2026-03-10",
                                date_to: str = "2026-03-20") -> DataFrame:
-    return snapshot_diff(warehouse.business_history_all(Feeds(spark, feed_dir)), date_from, date_to)
+    return snapshot_diff(Published(spark, feed_dir).stage("business"), date_from, date_to)
 
 
 def business_star_changes_job(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return star_changes(warehouse.business_history_all(Feeds(spark, feed_dir)))
+    return star_changes(Published(spark, feed_dir).stage("business"))
 
 
 def user_closed_versions_job(spark: SparkSession, feed_dir: str) -> DataFrame:

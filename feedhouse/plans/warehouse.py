@@ -21,7 +21,7 @@ from feedhouse.operators.merge import scd2_merge_loads, upsert_snapshot
 from feedhouse.plans.staging import STAGERS
 from feedhouse.session import run_folder
 from feedhouse.sources import storage
-from feedhouse.sources.feeds import Feeds, last_load, read_feed
+from feedhouse.sources.feeds import Feeds, read_feed
 
 BUSINESS_KEYS = ["business_id", "category"]
 USER_KEYS = ["user_id"]
@@ -298,12 +298,6 @@ def append_checkin_facts_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _append_facts_job(spark, feed_dir, "checkin")
 
 
-def business_history_all(feeds: Feeds, clock: LoadClock = DEFAULT_CLOCK) -> DataFrame:
-    """Every dated partition of the replayed history (one per load through the last load)."""
-    stage = STAGERS["business"](feeds.business, clock)
-    return business_history_replayed(stage, last_load(feeds.business), clock)
-
-
 def history_table(spark: SparkSession, table: str, location: str) -> DataFrame:
     """Declare a partitioned history table over ``location`` and register every partition
     folder found there (folders copied in as plain files are invisible until then)."""

@@ -32,11 +32,6 @@ def read_messages(spark: SparkSession, feed_dir: str) -> DataFrame:
     return spark.read.schema(schemas.FEED_MESSAGES).parquet(feed_path(feed_dir, "feed_messages"))
 
 
-def last_load(feed: DataFrame) -> F.Column:
-    """The highest load id in a feed, as a scalar subquery evaluated once."""
-    return feed.select(F.max("batch_id")).scalar()
-
-
 class Feeds:
     """The five feeds of one folder, read lazily with their declared schemas."""
 

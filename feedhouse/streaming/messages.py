@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedhouse import schemas
+from feedhouse.streaming.loads import updates_to_table
 
 LANDED = "kafka_partition int, kafka_offset bigint, value string, topic string"
 
@@ -39,36 +36,28 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
         "topic", "kafka_partition", "kafka_offset", "value")
 
 
-DEDUP_OUT = ("topic string, kafka_partition int, kafka_offset bigint, message_key string, "
-             "value string, landed_at timestamp_ntz")
-
-
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest delivery of a payload the first time it is seen; remember it."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches))
-    best = rows.sort_values(["landed_at", "kafka_partition", "kafka_offset"]).head(1)
-    state.update((True,))
-    yield best[["topic", "kafka_partition", "kafka_offset", "message_key", "value", "landed_at"]]
+DELIVERIES = ("topic string, value string, delivery struct<landed_at: timestamp_ntz, kafka_partition: int, "
+              "kafka_offset: bigint, message_key: string>")
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """One row per distinct (topic, value): the first delivery, state keyed by the payload.
+    """The first delivery of each distinct (topic, value), as an aggregation with updates.
 
-    The stream arrives in ``landed_at`` order, so the first micro-batch holding a payload holds
-    its earliest delivery; within it the smallest (landed_at, partition, offset) wins.
-    Empty or white-space-only values are dropped.
+    First means the smallest (landed_at, partition, offset). Empty or white-space-only values are
+    dropped. The state holds each payload once; set the RocksDB state store to keep it on disk.
     """
     rows = stream.where(F.trim(F.regexp_replace("value", r"\s", " ")) != "")
-    return rows.groupBy("topic", "value").applyInPandasWithState(
-        _first_delivery, DEDUP_OUT, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    return rows.groupBy("topic", "value").agg(
+        F.min(F.struct("landed_at", "kafka_partition", "kafka_offset", "message_key")).alias("delivery"))
 
 
 def dedup_to_table(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return (first_deliveries(stream).writeStream.format("parquet").option("path", path)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+    """Append first deliveries to a change log, which ``read_first_deliveries`` reads."""
+    return updates_to_table(first_deliveries(stream), path, checkpoint)
+
+
+def read_first_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """One row per payload from the change log, which repeats a payload that came again."""
+    log = spark.read.schema(DELIVERIES).parquet(path)
+    first = log.groupBy("topic", "value").agg(F.min("delivery").alias("d"))
+    return first.select("topic", "d.kafka_partition", "d.kafka_offset", "d.message_key", "value", "d.landed_at")

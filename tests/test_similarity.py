@@ -1,6 +1,7 @@
 import itertools
+import random
 
-from feedhouse.operators.similarity import near_duplicates, shingle_sets
+from feedhouse.operators.similarity import candidate_pairs, near_duplicates, shingle_sets
 
 
 def _jaccard(a, b, k=5):
@@ -30,3 +31,31 @@ def test_near_duplicates_match_brute_force(spark):
     assert set(got) == set(want)
     for k in want:
         assert abs(got[k] - want[k]) < 1e-9
+
+
+def _candidates(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    return {(r.a, r.b) for r in candidate_pairs(shingle_sets(docs, "id", "t")).collect()}
+
+
+def test_one_common_phrase_makes_few_candidates(spark):
+    rng = random.Random(1)
+    texts = [" ".join([f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(15, 35))] + ["all", "in", "all", "very", "good"])
+             for _ in range(600)]
+    assert len(_candidates(spark, texts)) < 0.01 * 600 * 599 / 2
+
+
+def test_short_near_copies_are_found(spark):
+    """Texts of 20 to 40 words and a copy of each with one more word."""
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(20, 41))) for _ in range(300)]
+    pairs = _candidates(spark, texts + [t + " indeed" for t in texts])
+    assert sum((i, i + 300) in pairs for i in range(300)) >= 270
+
+
+def test_equal_texts_are_all_paired(spark):
+    text = " ".join(f"w{i}" for i in range(25))
+    docs = spark.createDataFrame([(i, text) for i in "dbca"] + [("e", text + " x")], "id string, t string")
+    pairs = near_duplicates(shingle_sets(docs, "id", "t"), 0.8).collect()
+    assert {(r.a, r.b) for r in pairs} == set(itertools.combinations("abcde", 2)) and len(pairs) == 10
+    assert {r.similarity for r in pairs if r.b != "e"} == {1.0}

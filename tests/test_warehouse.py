@@ -56,3 +56,12 @@ def test_scd2_laws(spark, small):
 def test_tracked_merge_opens_fewer_versions(spark, small):
     p = Published(spark, small)
     assert p.user_dimension(tracked=True).count() <= p.user_dimension().count()
+
+
+def test_recovered_partitions_hold_the_snapshots_of_their_days(spark, small):
+    found = {tuple(r) for r in warehouse.recover_history_partitions_job(spark, small).collect()}
+    feeds = Feeds(spark, small)
+    stage, last = Published(spark, small).stage("business"), feed_loads(feeds, "business")[-1]
+    history = warehouse.business_history_replayed(stage, last)
+    assert len(found) == last
+    assert found == {tuple(r) for r in warehouse.partition_counts(history).collect()}

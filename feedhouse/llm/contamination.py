@@ -112,7 +112,7 @@ class ItemSearch:
             if (exact := folded.find(pattern)) >= 0:
                 found.append((item_id, 0, exact, exact + len(pattern)))
                 continue
-            best, until = None, -1
+            best, until = None, -len(pattern)  # an item cut at the start of the text begins before it
             for start in sorted(starts):
                 if start > until:  # a window covers the starts that lie within the allowed edits
                     until = start + edits

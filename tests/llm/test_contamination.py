@@ -1,6 +1,6 @@
 import random
 
-from feedhouse.llm.contamination import closest, drop_contaminated, find_items
+from feedhouse.llm.contamination import ItemSearch, closest, drop_contaminated, find_items
 
 ITEM = "What is the boiling point of water at sea level, measured in degrees Celsius and rounded to a whole number?"
 
@@ -36,3 +36,24 @@ def test_items_are_found_with_a_few_edits(spark):
                      6: (9, 0, 200_000, 200_000 + len(ITEM))}
     assert {r.doc_id for r in drop_contaminated(docs, items).collect()} == {3, 4, 5, 7}
     assert find_items(docs, items.limit(0)).count() == 0 and drop_contaminated(docs, items.limit(0)).count() == len(rows)
+
+
+def test_items_cut_at_the_start_of_a_document_are_found(spark):
+    docs = spark.createDataFrame([(n, ITEM[n:] + " After.") for n in (1, 3, 8, 9)], "doc_id long, text string")
+    items = spark.createDataFrame([(9, ITEM)], "item_id long, text string")
+    found = {r.doc_id: (r.edits, r["first"], r["last"]) for r in find_items(docs, items).collect()}
+    assert found == {n: (n, 0, len(ITEM) - n) for n in (1, 3, 8)}
+    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [9]
+
+
+def test_search_finds_what_the_usual_table_finds():
+    rng = random.Random(5)
+    for _ in range(500):
+        item = "".join(rng.choices("abcdefgh", k=rng.randint(20, 60)))
+        copy = list(item[rng.randint(0, 4):len(item) - rng.randint(0, 3)])
+        for _ in range(rng.randint(0, 3)):
+            copy[rng.randrange(len(copy))] = rng.choice(["", "a", "bc"])
+        text = "x" * rng.choice([0, 0, 1, 30]) + "".join(copy) + "y" * rng.choice([0, 1, 30])
+        fewest, allowed = edit_table(item, text), int(len(item) * 0.1)
+        found = ItemSearch.build([(1, item)], 0.1).matches(text)
+        assert [m[1] for m in found] == ([fewest] if fewest <= allowed else [])

@@ -10,6 +10,7 @@ tasks; the items are read in groups of bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -72,11 +73,11 @@ def closest(pattern: str, text: str) -> tuple[int, int, int]:
 class ItemSearch:
     """A group of folded items with the automaton of their pieces."""
 
-    items: list[tuple[int, str, int]]  # item_id, text, allowed edits
+    items: list[tuple[int | None, str, int]]  # item_id, text, allowed edits
     pieces: ahocorasick.Automaton
 
     @classmethod
-    def build(cls, rows: list[tuple[int, str]], error_share: float) -> ItemSearch:
+    def build(cls, rows: list[tuple[int | None, str]], error_share: float) -> ItemSearch:
         items, pieces = [], {}
         for item_id, text in rows:
             folded = fold(text).strip()
@@ -95,7 +96,7 @@ class ItemSearch:
         found.make_automaton()
         return cls(items, found)
 
-    def matches(self, text: str | None) -> list[tuple[int, int, int, int]]:
+    def matches(self, text: str | None) -> list[tuple[int | None, int, int, int]]:
         """(item_id, edits, first, last) of the best match of every item that ``text`` holds."""
         if not self.items or not text:
             return []
@@ -125,20 +126,26 @@ class ItemSearch:
         return found
 
 
+def _groups(items: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
+    """The distinct items that have a text, with or without an id, in groups of bounded size."""
+    known = items.select("item_id", "text").dropna(subset=["text"]).distinct()
+    size = known.agg(F.sum(F.length("text"))).first()[0] or 0
+    groups = size // GROUP_CHARS + 1
+    for g in range(groups):
+        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == g).collect()
+        yield sorted(map(tuple, rows), key=lambda r: (r[0] is None, r))
+
+
 def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
     """(doc_id, item_id, edits, first, last): the best place of each item in each document.
 
     An item counts as found with edits up to ``error_share`` of its length. Case and the kind of
     white space don't matter. ``first`` and ``last`` are code points, the last one excluded. Null
-    and blank texts match nothing. Rows with equal texts each get their matches.
+    and blank texts match nothing. Rows with equal texts each get their matches. An item without
+    an id is searched for like any other; its matches have a null ``item_id``.
     """
-    known = items.select("item_id", "text").dropna().distinct()
-    size = known.agg(F.sum(F.length("text"))).first()[0] or 0
-    groups = size // GROUP_CHARS + 1
     found = []
-    for g in range(groups):
-        rows = sorted(tuple(r) for r in known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == g).collect())
-
+    for rows in _groups(items):
         def search(batches, rows=rows):
             finder = ItemSearch.build(rows, error_share)
             for part in slices(batches):
@@ -162,11 +169,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, error_share: float = ER
                 yield part.filter(pa.array([not finder.matches(t) for t in part.column("text").to_pylist()]))
         return run
 
-    known = items.select("item_id", "text").dropna().distinct()
-    size = known.agg(F.sum(F.length("text"))).first()[0] or 0
-    groups = size // GROUP_CHARS + 1
-    for g in range(groups):
-        rows = sorted(tuple(r) for r in known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == g).collect())
+    for rows in _groups(items):
         docs = docs.mapInArrow(keep(rows), docs.schema)
     return docs
 

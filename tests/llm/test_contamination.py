@@ -57,3 +57,11 @@ def test_search_finds_what_the_usual_table_finds():
         fewest, allowed = edit_table(item, text), int(len(item) * 0.1)
         found = ItemSearch.build([(1, item)], 0.1).matches(text)
         assert [m[1] for m in found] == ([fewest] if fewest <= allowed else [])
+
+
+def test_items_without_an_id_are_found(spark):
+    other = "Name the largest moon of Saturn and the year in which it was first seen."
+    docs = spark.createDataFrame([(1, "Before. " + ITEM), (2, other), (3, "Neither.")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, ITEM), (None, other), (4, other), (None, None)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_items(docs, items).collect()} == {(1, None), (2, None), (2, 4)}
+    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [3]

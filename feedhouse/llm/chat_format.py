@@ -17,6 +17,7 @@ RECORD_SCHEMA = """messages array<struct<role string, content string>>,
     response string"""
 
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
+ANY_LENGTH = {"maxStringLen": str(2 ** 31 - 1)}  # from_json's default gives null beyond 20 million characters
 MARK = r"(?=\||/?s>|/?INST\])"  # what follows the first character of a control string
 
 
@@ -79,7 +80,7 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     for layout, mapping in known.items():
         turns = F.when(F.col("fingerprint") == F.xxhash64(F.lit(",".join(sorted(layout)))),
                        mapping).otherwise(turns)
-    return (records.withColumn("_record", F.from_json(record, RECORD_SCHEMA))
+    return (records.withColumn("_record", F.from_json(record, RECORD_SCHEMA, ANY_LENGTH))
             .withColumn("fingerprint", F.xxhash64(here))
             .withColumn("turns", turns).drop("_record"))
 

@@ -45,6 +45,12 @@ def test_digests_of_odd_conversations(spark):
     assert found[None].n_turns == 1 and found[None].loss_chars == 0
 
 
+def test_very_long_turns_are_kept(spark):
+    record = F.concat(F.lit('{"prompt": "Go on.", "completion": "'), F.repeat(F.lit("a"), 21_000_000), F.lit('"}'))
+    turns = canonical_turns(spark.range(1).select(record.alias("record"))).select(F.transform("turns", lambda t: F.length(t["text"])))
+    assert turns.first()[0] == [6, 21_000_000]
+
+
 def test_common_lines_go_from_every_document(spark):
     rng = random.Random(4)
     lines = [" Menu ", "menu", "", "  ", "Contact\r", "é", *[f"line {i}" for i in range(60)]]

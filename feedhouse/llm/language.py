@@ -20,6 +20,7 @@ from feedhouse.llm.tokens import Words, mix, slices, split_words, with_columns
 
 BUCKETS = 1 << 16
 SAMPLE = 400
+LEAST_ROWS = 40  # of each language, or all it has
 STEPS = 128
 UNKNOWN = "und"
 # Words are runs of ASCII letters and of bytes beyond ASCII.
@@ -124,16 +125,20 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE, rounds: int = 30) -> LanguageModel:
-    """Fit on about ``sample`` rows of ``labelled`` (key, text, lang), picked by a hash of the key.
+    """Fit on about ``sample`` rows of ``labelled`` (key, text, lang), picked by a hash.
 
+    A language with fewer than ``LEAST_ROWS`` rows among them gets about that many, or all its
+    rows if it has no more, so that every labelled language is learned from a table of any size.
     Lines of different documents are put one after another in a mixed order, so that the chains
     change language now and then and the transitions can be learned. Rows without a language are
     ignored. Without any labelled row every text is ``und``.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    n = known.count()
-    part = F.pmod(F.xxhash64("key", F.lit("language")), F.lit(1 << 30)).alias("part")
-    rows = known.select(part, "text", "lang").where(F.col("part") < int((1 << 30) * min(1.0, sample / max(n, 1)))).toPandas()
+    sizes = {lang: n for lang, n in known.groupBy("lang").agg(F.count("*")).collect()}
+    even = sample / max(sum(sizes.values()), 1)
+    limits = [F.lit(x) for lang, n in sizes.items() for x in (lang, int((1 << 30) * min(1.0, max(even, LEAST_ROWS / n))))]
+    part = F.pmod(F.xxhash64("key", "text", F.lit("language")), F.lit(1 << 30)).alias("part")
+    rows = known.select(part, "text", "lang").where(F.col("part") < F.create_map(*limits).cast("map<string,int>")[F.col("lang")]).toPandas()
     languages = sorted(rows["lang"].unique())
     k = len(languages)
     if not k:

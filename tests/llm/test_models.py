@@ -51,6 +51,13 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     assert [model.languages[k] for k in p.argmax(axis=1)] == ["en"] * len(ENGLISH) + ["de"] * len(GERMAN)
 
 
+def test_a_rare_language_in_a_large_table_is_learned(spark):
+    rare = spark.createDataFrame([(i, t, "de") for i, t in enumerate(sentences(1, 8, GERMAN))], "key long, text string, lang string")
+    common = spark.range(100, 100_000).selectExpr("id key", f"'{' '.join(ENGLISH)}' text", "'en' lang")
+    model = fit_languages(common.unionByName(rare))
+    assert model.identify([sentences(5, 1, GERMAN)[0], sentences(5, 1, ENGLISH)[0]])[0] == ["de", "en"]
+
+
 def test_no_labelled_text_means_no_language(spark):
     model = fit_languages(spark.createDataFrame([], "key long, text string, lang string"))
     assert model.identify(["some text"])[0] == ["und"]

@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 from feedhouse.llm import contamination, language, mixing, sharding, shingle_join
 from feedhouse.session import run_folder
 
-LEAST_SHARE = 0.5
+LEAST_CERTAINTY = 0.5
 SHARDS = 8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those without a language that covers half of their words.
+    """Drop documents without letters and those whose words fit no language.
 
-    A missing ``lang`` is filled with the language found.
+    A text in several languages stays. A missing ``lang`` is filled with the language of most words.
     """
     model = language.fit_languages(docs.select(F.col("doc_id").alias("key"), "text", "lang"))
     found = language.identify_languages(docs, model)
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE))
+    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

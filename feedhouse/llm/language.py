@@ -109,19 +109,22 @@ class LanguageModel:
         starts = np.concatenate([[True], w.text[1:] != w.text[:-1]])
         return w, marginals(scores[inverse], starts, self.transitions)
 
-    def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and score (its expected share of the words) of each text.
+    def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, score (its expected share of the words) and certainty of each text.
 
-        Null texts and texts without a letter are ``und`` with score 0.
+        The certainty is the mean probability of each word's own best language: high in a text that
+        mixes known languages, low where the words fit none. Null texts and texts without a letter
+        are ``und`` with score and certainty 0.
         """
         w, p = self.label_words(texts)
         n = np.maximum(np.bincount(w.text, minlength=len(texts)), 1)
         share = np.stack([np.bincount(w.text, p[:, k], len(texts)) / n for k in range(len(self.languages))], axis=1)
+        certainty = np.bincount(w.text, p.max(axis=1), len(texts)) / n
         best = share.argmax(axis=1)
         known = share.sum(axis=1) > 0
         known &= [bool(t) and (t.isalpha() or any(map(str.isalpha, t))) for t in texts]
         return ([self.languages[b] if ok else UNKNOWN for b, ok in zip(best, known)],
-                np.where(known, np.clip(share.max(axis=1), 0, 1), 0.0))
+                np.where(known, np.clip(share.max(axis=1), 0, 1), 0.0), np.where(known, np.clip(certainty, 0, 1), 0.0))
 
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE, rounds: int = 30) -> LanguageModel:
@@ -186,16 +189,16 @@ def _expected_moves(p: np.ndarray, scores: np.ndarray, within: np.ndarray, trans
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` plus ``lang_pred`` and ``score``; columns with these names are replaced."""
-    kept = docs.drop("lang_pred", "score")
+    """``docs`` plus ``lang_pred``, ``score`` and ``certainty``; columns with these names are replaced."""
+    kept = docs.drop("lang_pred", "score", "certainty")
 
     def identify(batches):
         for part in slices(batches):
-            languages, score = model.identify(part.column("text").to_pylist())
-            yield with_columns(part, {"lang_pred": languages, "score": score})
+            languages, score, certainty = model.identify(part.column("text").to_pylist())
+            yield with_columns(part, {"lang_pred": languages, "score": score, "certainty": certainty})
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(identify, f"{schema}, lang_pred string, score double")
+    return kept.mapInArrow(identify, f"{schema}, lang_pred string, score double, certainty double")
 
 
 def held_out() -> Column:

@@ -2,11 +2,13 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import keep_known_languages
 from feedhouse.llm import language, quality
 from feedhouse.llm.language import fit_languages, identify_languages, marginals
 from feedhouse.llm.quality import fit_quality, score_quality
 
 ENGLISH = "the and with that this from have they which there would about".split()
+FRENCH = "les des une est pour dans qui avec sont leur très même".split()
 GERMAN = "der und nicht eine ist auch werden über für können schön zwischen".split()
 
 
@@ -58,6 +60,16 @@ def test_a_rare_language_in_a_large_table_is_learned(spark):
     assert model.identify([sentences(5, 1, GERMAN)[0], sentences(5, 1, ENGLISH)[0]])[0] == ["de", "en"]
 
 
+def test_texts_in_several_languages_stay(spark):
+    kinds = {"de": GERMAN, "en": ENGLISH, "fr": FRENCH}
+    rows = [(i, t, lang) for lang, kind in kinds.items() for i, t in enumerate(sentences(1, 40, kind), 100)]
+    mixed = " ".join(ENGLISH[:10] + GERMAN[:10] + FRENCH[:11])
+    odd = [(1, mixed, None), (2, mixed, "en"), (3, "погода сегодня хорошая", None), (4, "12 !?", None), (5, None, "en")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    kept = keep_known_languages(spark, docs, "").where("doc_id < 100").collect()
+    assert {r.doc_id: r.lang for r in kept} == {1: "fr", 2: "en"}
+
+
 def test_no_labelled_text_means_no_language(spark):
     model = fit_languages(spark.createDataFrame([], "key long, text string, lang string"))
     assert model.identify(["some text"])[0] == ["und"]

@@ -45,17 +45,25 @@ def flatten_hours(hours: F.Column) -> list[F.Column]:
     return out
 
 
-def stage_business(raw: DataFrame, clock: LoadClock = DEFAULT_CLOCK) -> DataFrame:
+def stage_business(raw: DataFrame, clock: LoadClock = DEFAULT_CLOCK, clean: bool = True,
+                   keep: str = "highest", keep_empty: bool = False) -> DataFrame:
     """One row per (load, business, category token), the highest ``review_count`` winning.
 
     Categories are comma-split, trimmed, emptied tokens dropped, repeats within a record
     kept once; case is kept. Records without categories give no row. Ties go to the larger
     values of the other output columns in schema order. ``attributes`` is dropped.
+
+    ``clean=False`` splits at the commas only, so spaces and empty tokens stay. ``keep="lowest"``
+    lets the lowest ``review_count`` win, a null one first. With ``keep_empty`` a record without
+    categories gives one row with a null category.
     """
+    tokens = clean_tokens("categories", distinct=True) if clean else F.split("categories", ",")
+    count = F.col("review_count")
+    order = {"highest": ["review_count"], "lowest": [count.isNull(), -count]}[keep]
     rows = raw.select(
         LOAD, "business_id",
         F.col("name").alias("business_name"),
-        F.explode(clean_tokens("categories", distinct=True)).alias("category"),
+        (F.explode_outer if keep_empty else F.explode)(tokens).alias("category"),
         "address", "city", "state",
         F.col("postal_code").alias("zip_code"),
         "latitude", "longitude",
@@ -65,13 +73,13 @@ def stage_business(raw: DataFrame, clock: LoadClock = DEFAULT_CLOCK) -> DataFram
         *flatten_hours(F.col("hours")),
         clock.load_time(F.col(LOAD)).alias("upd_ts"))
     staged = _conform(rows, schemas.STAGE_BUSINESS)
-    return keep_max(staged, [LOAD, "business_id", "category"], ["review_count"])
+    return keep_max(staged, [LOAD, "business_id", "category"], order)
 
 
-def stage_user(raw: DataFrame, clock: LoadClock = DEFAULT_CLOCK) -> DataFrame:
+def stage_user(raw: DataFrame, clock: LoadClock = DEFAULT_CLOCK, clean: bool = True) -> DataFrame:
     """One row per (load, user), the highest ``review_count`` winning, ties broken by the other
-    output columns. ``member_since`` is parsed strictly; ``elite`` becomes a list of years;
-    ``friends`` is dropped (see ``plans.friends`` for the graph)."""
+    output columns. ``member_since`` is parsed strictly; ``elite`` becomes a list of years,
+    split at the commas only with ``clean=False``; ``friends`` is dropped (see ``plans.friends`` for the graph)."""
     rows = raw.select(
         LOAD, "user_id", "name", "review_count",
         parse_time("member_since").alias("joined_date"),
@@ -79,7 +87,7 @@ def stage_user(raw: DataFrame, clock: LoadClock = DEFAULT_CLOCK) -> DataFrame:
         F.col("funny").alias("funny_votes_count"),
         F.col("cool").alias("cool_votes_count"),
         F.col("fans").alias("fans_count"),
-        clean_tokens("elite").alias("elite"),
+        (clean_tokens("elite") if clean else F.split("elite", ",")).alias("elite"),
         F.col("average_stars").alias("average_stars_rating"),
         *[F.col(f"compliment_{c}").alias(f"{c}_compliment_count") for c in schemas.COMPLIMENTS],
         clock.load_time(F.col(LOAD)).alias("upd_ts"))

@@ -30,6 +30,18 @@ def test_business_dedup_keeps_highest_count_and_breaks_ties(spark):
     assert r.upd_ts == dt.datetime(2026, 3, 2, 2, 0, 0)
 
 
+def test_business_options(spark):
+    df = business(spark, [row("b1", 28), row("b1", 35), row("b2", None, cats="Food"), row("b2", 5, cats="Food"),
+                          row("b3", 1, cats=None), row("b4", 1, cats="")])
+
+    def staged(**options):
+        return {(r.business_id, r.category, r.review_count) for r in stage_business(df, **options).collect()}
+
+    assert staged(keep="lowest") == {("b1", "Food", 28), ("b1", "Bars", 28), ("b2", "Food", None)}
+    assert staged(clean=False) == {("b1", "Food", 35), ("b1", " Bars", 35), ("b2", "Food", 5), ("b4", "", 1)}
+    assert staged(keep_empty=True) == {("b1", "Food", 35), ("b1", "Bars", 35), ("b2", "Food", 5), ("b3", None, 1), ("b4", None, 1)}
+
+
 def test_review_keeps_last_edit_per_day(spark):
     # Invented review records: an edit three minutes later, and one across midnight.
     raw = spark.createDataFrame([
@@ -50,6 +62,7 @@ def test_user_and_checkin_staging(spark):
                                   schemas.feed_ddl("user"))
     u = stage_user(users).collect()
     assert len(u) == 1 and u[0].review_count == 5 and u[0].elite == ["2019", "2020"]
+    assert stage_user(users, clean=False).first().elite == ["2019", " 2020", ""]
     assert u[0].joined_date == dt.datetime(2020, 1, 1)
     checkins = spark.createDataFrame([("b1", "2024-01-01 10:00:00, 2024-01-01 10:00:00,bad", 2),
                                       ("b2", "", 2), ("b3", None, 2)], schemas.feed_ddl("checkin"))

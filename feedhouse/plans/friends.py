@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedhouse.functions.text import clean_tokens
 from feedhouse.operators.graph import connected_components, undirected_degree
+from feedhouse.operators.influence import page_rank
 from feedhouse.plans.records import latest_user_records, user_friend_edges
 from feedhouse.sources.feeds import Feeds
 
@@ -22,3 +24,14 @@ def user_friend_degree_job(spark: SparkSession, feed_dir: str) -> DataFrame:
 def friend_graph_components_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     cc = connected_components(friend_edges(spark, feed_dir), "user_id", "friend_id")
     return cc.select(F.col("vertex").alias("user_id"), F.col("component").alias("component_id"))
+
+
+def friend_influence(latest_users: DataFrame) -> DataFrame:
+    """PageRank of every user in the friend graph: being listed by influential users counts more."""
+    others = F.filter(clean_tokens("friends", distinct=True), lambda f: f != F.col("user_id"))
+    ranks = page_rank(latest_users.select("user_id", others.alias("friends")), "user_id", "friends")
+    return ranks.withColumnRenamed("rank", "influence")
+
+
+def friend_influence_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return friend_influence(latest_user_records(Feeds(spark, feed_dir).user))

@@ -13,11 +13,12 @@
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{9})-[0-9a-f]{8}$")
+_VERSION = re.compile(r"^v(\d{9})(-[0-9a-f]{16})?-[0-9a-f]{8}$")
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -41,7 +42,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """A Parquet table kept as committed version folders ``v<load id>-<attempt>``."""
+    """A Parquet table kept as committed version folders ``v<load id>-<time>-<attempt>``.
+
+    A version written again, as when a load is withdrawn, replaces the earlier one for readers.
+    """
 
     def _committed(self) -> list[tuple[int, str]]:
         found = []
@@ -73,7 +77,7 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as ``version`` into a fresh folder; it becomes current once committed."""
-        folder = f"{self.root}/v{version:09d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/v{version:09d}-{time.time_ns():016x}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(folder)
         if self.schema is None:
             self.schema = df.schema

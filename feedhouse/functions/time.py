@@ -47,6 +47,12 @@ class LoadClock:
         origin = dt.datetime.strptime(self.origin, "%Y-%m-%d %H:%M:%S").date()
         return (dt.date(year, month, day) - origin).days
 
+    def next_load(self, ts: Column) -> Column:
+        """The first load that runs at ``ts`` or later; load 1 also takes all that came before."""
+        day = 86_400_000_000
+        since = F.timestamp_diff("MICROSECOND", F.to_timestamp(F.lit(self.origin)), ts)
+        return F.greatest(F.ceil(since / day), F.lit(1)).cast("long")
+
     def load_of(self, ts: Column) -> Column:
         """Inverse of :meth:`load_time`: the load whose time equals ``ts``."""
         origin = F.to_timestamp(F.lit(self.origin))

@@ -72,6 +72,28 @@ def replay_history(stages: DataFrame, keys: Sequence[str], last_load: Column | i
                            F.dayofmonth(day).alias("day"), load_col)
 
 
+def stretches(history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Daily full copies as one row per stretch of days in which a key's row stayed the same.
+
+    ``history`` has one row per key and date ``day``. A stretch ends where any other column changes, nulls being
+    equal, or where the key is missing for a day. ``valid_from`` and ``valid_to`` are its first and last day.
+    """
+    values = [c for c in history.columns if c not in (*keys, day)]
+    w = Window.partitionBy(*keys).orderBy(day)
+    row = F.struct(*values)
+    marked = history.withColumns({
+        "_before": F.lag(day).over(w), "_last": F.max(day).over(Window.partitionBy(*keys)),
+        "_same": row.eqNullSafe(F.lag(row).over(w)) & (F.lag(day).over(w) == F.date_sub(day, 1))})
+    starts = marked.where(~F.coalesce("_same", F.lit(False)))
+    return starts.select(*keys, *values, F.col(day).alias("valid_from"),
+                         F.coalesce(F.lead("_before").over(w), "_last").alias("valid_to"))
+
+
+def expand_stretches(rows: DataFrame, day: str) -> DataFrame:
+    """Each stretch written out once per day: the history that ``stretches`` was made from."""
+    return rows.withColumn(day, F.explode(F.sequence("valid_from", "valid_to"))).drop("valid_from", "valid_to")
+
+
 def replay_scd2(stages: DataFrame, keys: Sequence[str], clock: LoadClock = DEFAULT_CLOCK,
                 tracked: Sequence[str] | None = None, load_col: str = "batch_id") -> DataFrame:
     """The type-2 dimension after applying every load in order.

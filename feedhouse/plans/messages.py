@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.session import run_folder
 from feedhouse.sources.feeds import Feeds
-from feedhouse.sources.messages import TOPIC_IDS, decode_messages, quarantined, validate_messages
+from feedhouse.sources.messages import TOPIC_IDS, decode_messages, field_inventory, quarantined, validate_messages
 
 
 def publish_validated(validated: DataFrame, root: str) -> DataFrame:
@@ -34,3 +34,7 @@ def decode_review_messages_job(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def decode_business_messages_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return decode_messages(validate_messages(Feeds(spark, feed_dir).messages), "business")
+
+
+def feed_field_inventory_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return field_inventory(Feeds(spark, feed_dir).messages)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.functions.time import DEFAULT_CLOCK, LoadClock
-from feedhouse.operators.history import replay_history, replay_scd2, replay_snapshot
+from feedhouse.operators.history import replay_history, replay_scd2, replay_snapshot, stretches
 from feedhouse.operators.merge import scd2_merge_loads, upsert_snapshot
 from feedhouse.plans.staging import STAGERS
 from feedhouse.session import run_folder
@@ -238,6 +238,20 @@ def archive_business_history_job(spark: SparkSession, feed_dir: str) -> DataFram
     return wh.read_history().select(*SNAPSHOT_COLUMNS, *HISTORY_PARTITION)
 
 
+def compact_business_history(history: DataFrame) -> DataFrame:
+    """The dated snapshots as one row per business, category and stretch of days without change.
+
+    A resend that changes nothing but the load time starts no new stretch. Rows without a business id are left out.
+    """
+    dated = history.where(F.col("business_id").isNotNull()).withColumn("day_of_copy", F.make_date(*HISTORY_PARTITION))
+    return (stretches(dated.drop("upd_ts", *HISTORY_PARTITION), BUSINESS_KEYS, "day_of_copy")
+            .select(*[c for c in SNAPSHOT_COLUMNS if c != "upd_ts"], "valid_from", "valid_to"))
+
+
+def compact_business_history_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return compact_business_history(archive_business_history_job(spark, feed_dir))
+
+
 def restart_business_snapshot_job(spark: SparkSession, feed_dir: str,
                                   stop_after: int = 15) -> DataFrame:
     """Run loads up to ``stop_after`` but die after its snapshot write and before its history

@@ -8,6 +8,8 @@ schema; nothing is inferred.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
@@ -64,23 +66,30 @@ def _fits(expected: Column, t: Column) -> Column:
             | ((expected == "object") & t.startswith("OBJECT")))
 
 
-def validate_messages(messages: DataFrame) -> DataFrame:
+def top_level_fields(value: Column) -> Column:
+    """The fields of a text that is one complete JSON object, as a map of VARIANTs; null for any other text.
+
+    The parser ignores what follows a complete value. Inside a list before the text's own hash, which no text can
+    contain, text after the object breaks the list or moves that item.
+    """
+    digest = F.sha2(value, 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), digest, F.lit('"]')))
+    alone = (F.try_variant_get(listed, "$[1]", "string") == digest) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "map<string,variant>"))
+
+
+def validate_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per distinct message id with ``valid`` and the first failing ``reason``:
     ``empty``, ``malformed`` (not one complete JSON object), ``missing_id`` or ``bad_type``.
-    The raw ``value`` is kept for quarantine.
+    The raw ``value`` is kept for quarantine, and so are the columns ``keep``.
 
-    The value is parsed once into a VARIANT and viewed as a map of its top-level fields; one
+    The value is parsed into a VARIANT and viewed as a map of its top-level fields; one
     higher-order expression checks every field's JSON kind against the topic's schema.
     """
     kinds = F.create_map(*[F.lit(x) for kv in _kind_table().items() for x in kv])
     ids = F.create_map(*[F.lit(x) for kv in TOPIC_IDS.items() for x in kv])
     distinct = messages.dropDuplicates(MESSAGE_ID)
-    # The parser ignores what follows a complete value. Inside a list with a known second item,
-    # text after the object breaks the list or moves that item.
-    listed = F.try_parse_json(F.concat(F.lit("["), "value", F.lit(",0]")))
-    alone = (F.try_variant_get("_v", "$[1]", "int") == 0) & F.try_variant_get("_v", "$[2]", "variant").isNull()
-    parsed = distinct.withColumn("_v", listed).withColumn(
-        "_fields", F.when(alone, F.try_variant_get("_v", "$[0]", "map<string,variant>")))
+    parsed = distinct.withColumn("_fields", top_level_fields(F.col("value")))
     id_value = F.element_at("_fields", F.element_at(ids, F.col("topic")))
     id_missing = id_value.isNull() | (F.schema_of_variant(id_value) == "VOID")
     wrong_kind = F.exists(F.map_entries("_fields"), lambda e: ~_fits(
@@ -91,11 +100,29 @@ def validate_messages(messages: DataFrame) -> DataFrame:
               .when(id_missing, "missing_id")
               .when(wrong_kind, "bad_type"))
     return parsed.select(*MESSAGE_ID, reason.isNull().alias("valid"), reason.alias("reason"),
-                         "value")
+                         "value", *keep)
+
+
+def field_inventory(messages: DataFrame) -> DataFrame:
+    """One row per (topic, field, kind of value) that the messages really carry, with how often and since when.
+
+    Distinct messages that are one JSON object count, each once for a field and kind; other validation faults
+    don't matter. Only top-level fields are listed. ``in_schema`` tells whether the topic's feed declares the field.
+    """
+    declared = F.array(*[F.lit(f"{topic}:{name}") for topic, ddl in schemas.RAW_FEEDS.items() for name in schemas.names(ddl)])
+    t = F.schema_of_variant("variant")
+    kind = (F.when(t == "VOID", "null").when(t == "STRING", "string").when(t == "BOOLEAN", "boolean")
+            .when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array").otherwise("number"))
+    fields = (messages.where(F.col("topic").isin(*TOPIC_IDS)).dropDuplicates(MESSAGE_ID)
+              .select("topic", "landed_at", F.explode(top_level_fields(F.col("value"))).alias("field", "variant"))
+              .select("topic", "field", kind.alias("kind"), F.col("landed_at").cast("timestamp").alias("landed_at")))
+    return fields.groupBy("topic", "field", "kind").agg(
+        F.count("*").alias("messages"), F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"),
+    ).withColumn("in_schema", F.array_contains(declared, F.concat_ws(":", "topic", "field")))
 
 
-def decode_messages(validated: DataFrame, topic: str) -> DataFrame:
-    """Valid messages of one topic decoded with the topic's declared raw schema.
+def decode_messages(validated: DataFrame, topic: str, keep: Sequence[str] = ("kafka_partition", "kafka_offset")) -> DataFrame:
+    """Valid messages of one topic decoded with the topic's declared raw schema, after the columns ``keep``.
 
     Whole numbers may be written as ``5.0``; one too large for its column is null.
     """
@@ -103,11 +130,10 @@ def decode_messages(validated: DataFrame, topic: str) -> DataFrame:
     schema = StructType([StructField(f.name, DecimalType(38, 0)) if f.dataType == LongType() else f
                          for f in declared])
     rows = validated.where(F.col("valid") & (F.col("topic") == topic))
-    decoded = rows.select("kafka_partition", "kafka_offset",
-                          F.from_json("value", schema).alias("r"))
+    decoded = rows.select(*keep, F.from_json("value", schema).alias("r"))
     fields = [F.col(f"r.{f.name}").try_cast(f.dataType).alias(f.name) if f.dataType == LongType()
               else F.col(f"r.{f.name}") for f in declared]
-    return decoded.select("kafka_partition", "kafka_offset", *fields)
+    return decoded.select(*keep, *fields)
 
 
 def quarantined(validated: DataFrame) -> DataFrame:

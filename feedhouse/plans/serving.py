@@ -7,6 +7,8 @@ previous publication, so republishing after more loads keeps it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from feedhouse.functions.time import DEFAULT_CLOCK, LoadClock
 from feedhouse.operators.dedup import keep_max
 from feedhouse.plans import warehouse
 from feedhouse.plans.staging import STAGERS
+from feedhouse.session import run_folder
 from feedhouse.sources.feeds import Feeds
+from feedhouse.sources.storage import VersionedTable
 
 
 def clock_timestamp(col: F.Column) -> F.Column:
@@ -80,11 +84,11 @@ def serve_user_dim(dim: DataFrame) -> DataFrame:
     return active.select(*cols, "created_ts", "upd_ts")
 
 
-def serve_reviews_fact(review_facts: DataFrame) -> DataFrame:
+def serve_reviews_fact(review_facts: DataFrame, keep_order: bool = False) -> DataFrame:
     """Latest version of each review over all loads, with its first-load time.
 
     Latest means the latest ``review_timestamp`` (null smallest), then the highest load, then
-    the larger values of the other columns.
+    the larger values of the other columns. With ``keep_order`` the first two are added as ``version_order``.
     """
     latest = keep_max(review_facts, ["review_id"], ["review_timestamp", "batch_id"],
                       extra={"created_ts": F.min("upd_ts")})
@@ -95,7 +99,8 @@ def serve_reviews_fact(review_facts: DataFrame) -> DataFrame:
         F.col("stars").cast("smallint").alias("stars"),
         F.to_date("review_timestamp").alias("review_date"),
         "review_text", "useful_votes_count", "funny_votes_count", "cool_votes_count",
-        "created_ts", "upd_ts")
+        "created_ts", "upd_ts",
+        *([F.struct("review_timestamp", "batch_id").alias("version_order")] if keep_order else []))
 
 
 TIP_IDENTITY = ["user_id", "business_id", "tip_timestamp", "text"]
@@ -132,6 +137,27 @@ def serve_checkin(checkin_facts: DataFrame) -> DataFrame:
                     "checkin_time"))
 
 
+FACT_KEYS = {"reviews_fact": ["review_table_pk"], "tip_fact": ["tip_table_pk"],
+             "checkin": ["business_table_pk", "checkin_time"]}
+
+
+def merge_publication(published: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The previous publication of a fact, brought up to date with what later loads alone would publish.
+
+    A row whose key is published takes the new values but keeps its ``created_ts``; if it carries a ``version_order``,
+    only when that is higher. New keys are added. Keys are unique on both sides, and Spark sends the
+    changes of a usual day to the published rows instead of moving those.
+    """
+    values = [c for c in published.columns if c not in keys]
+    new = changes.select(*keys, F.struct(*values).alias("_new"))
+    newer = F.col("_new").isNotNull()
+    if "version_order" in values:
+        newer &= F.col("_new.version_order") > F.col("version_order")
+    merged = published.join(new, keys, "left").select(*keys, *[
+        F.col(c) if c == "created_ts" else F.when(newer, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in values])
+    return merged.unionByName(changes.join(published.select(*keys), keys, "left_anti").select(*merged.columns))
+
+
 # ---------------------------------------------------------------- published after every load
 
 class Published:
@@ -172,6 +198,22 @@ def serve_business_dim_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return Published(spark, feed_dir).business_dim()
 
 
+def republish_business_dim_job(spark: SparkSession, feed_dir: str, after: tuple[int, ...] = (10, 20, 30)) -> DataFrame:
+    """Publish the business dimension after each of the loads ``after``, each time from the tables' state by then.
+
+    A publication takes ``created_ts`` of known keys from the one before it and reads only the loads since. All are
+    returned, tagged ``published_after``.
+    """
+    feeds = Feeds(spark, feed_dir)
+    wh = warehouse.Warehouse(spark, run_folder(spark, "republication"))
+    table = VersionedTable(spark, f"{wh.root}/serving/business_dim")
+    for load in after:
+        snapshot = wh.load_business_through(feeds, load, archive=False)
+        created = first_business_load(wh.read_stage("business"), table.read())
+        table.commit(serve_business_dim(snapshot, created), load)
+    return reduce(DataFrame.unionByName, [table.read(load).select(F.lit(load).cast("long").alias("published_after"), "*") for load in after])
+
+
 def serve_user_dim_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return Published(spark, feed_dir).user_dim()
 

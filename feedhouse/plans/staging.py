@@ -160,6 +160,25 @@ def staged(feeds: Feeds, feed: str, clock: LoadClock = DEFAULT_CLOCK) -> DataFra
     return STAGERS[feed](feeds.raw(feed), clock)
 
 
+def business_stage_differences(raw: DataFrame, clock: LoadClock = DEFAULT_CLOCK) -> DataFrame:
+    """Where business rows staged without cleaning, lowest ``review_count`` first, differ from the cleaned ones.
+
+    For users who move tables over that an older job staged that way. One row per (load, business, category) that only
+    one staging has, or whose ``review_count`` differs; the count is null where that staging lacks the key.
+    """
+    keys = [LOAD, "business_id", "category"]
+    old = stage_business(raw, clock, clean=False, keep="lowest").select(*keys, F.col("review_count").alias("old"), F.lit(None).cast("int").alias("new"))
+    new = stage_business(raw, clock).select(*keys, F.lit(None).cast("int").alias("old"), F.col("review_count").alias("new"))
+    both = old.withColumn("side", F.lit(1)).unionByName(new.withColumn("side", F.lit(2)))  # grouping matches null ids, too
+    merged = both.groupBy(*keys).agg(F.max("old").alias("old_review_count"), F.max("new").alias("new_review_count"), F.sum("side").alias("sides"))
+    same = (F.col("sides") == 3) & F.col("old_review_count").eqNullSafe(F.col("new_review_count"))
+    return merged.where(~same).drop("sides")
+
+
+def business_stage_migration_diff_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return business_stage_differences(Feeds(spark, feed_dir).business)
+
+
 # Jobs over a feed folder: every load staged, tagged with its batch_id, and stored.
 
 def _stage_job(spark: SparkSession, feed_dir: str, feed: str) -> DataFrame:

@@ -18,7 +18,7 @@ from feedhouse import schemas
 from feedhouse.functions.time import DEFAULT_CLOCK, LoadClock
 from feedhouse.operators.history import replay_history, replay_scd2, replay_snapshot, stretches
 from feedhouse.operators.merge import scd2_merge_loads, upsert_snapshot
-from feedhouse.plans.staging import STAGERS
+from feedhouse.plans.staging import STAGERS, stage_business
 from feedhouse.session import run_folder
 from feedhouse.sources import storage
 from feedhouse.sources.feeds import Feeds, read_feed
@@ -112,6 +112,23 @@ class Warehouse:
         return (self.spark.read.schema(f"{schemas.STAGE_BUSINESS}, year int, month int, day int")
                 .parquet(self.history_path))
 
+    def replace_businesses_through(self, feeds: Feeds, through: int) -> DataFrame:
+        """A snapshot in which a business's newest records replace all its rows, for each load up to ``through``.
+
+        So a category that a business no longer lists is gone, and a business without categories stays, with a null
+        one. Records without a business id replace nothing. Use one of the two ways to load a snapshot for each root.
+        """
+        current = self.business_snapshot.current_version() or 0
+        if current >= through:
+            return self.business_snapshot.read()
+        raw = feeds.business.where((F.col("batch_id") > current) & (F.col("batch_id") <= through))
+        staged = storage.replace_table(stage_business(raw, self.clock, keep_empty=True), self.stage_path("business"))
+        last = staged.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(F.max("batch_id").alias("batch_id"))
+        newest = staged.join(last, ["business_id", "batch_id"], "left_semi").unionByName(staged.where(F.col("business_id").isNull()))
+        delta, target = newest.select(*SNAPSHOT_COLUMNS), self.business_snapshot.read()
+        merged = delta if target is None else upsert_snapshot(target, delta, BUSINESS_KEYS, replace_by=["business_id"])
+        return self.business_snapshot.commit(merged, through)
+
     def load_business_through(self, feeds: Feeds, through: int, archive: bool = True) -> DataFrame:
         current = self.business_snapshot.current_version() or 0
         hist_base = 0
@@ -230,6 +247,12 @@ def load_business_snapshot_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return wh.load_business_through(feeds, last, archive=False).select(*SNAPSHOT_COLUMNS)
 
 
+def load_business_replacing_categories_job(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feeds = Feeds(spark, feed_dir)
+    wh = Warehouse(spark, run_folder(spark, "business-replacing"))
+    return wh.replace_businesses_through(feeds, feed_loads(feeds, "business")[-1]).select(*SNAPSHOT_COLUMNS)
+
+
 def archive_business_history_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Upsert every load and copy each load's snapshot into its dated history partition."""
     feeds = Feeds(spark, feed_dir)

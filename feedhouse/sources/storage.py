@@ -44,7 +44,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 class VersionedTable:
     """A Parquet table kept as committed version folders ``v<load id>-<time>-<attempt>``.
 
-    A version written again, as when a load is withdrawn, replaces the earlier one for readers.
+    A version written again, as when a load is withdrawn, replaces the earlier one for readers. Columns
+    in ``hidden`` are stored for the next merge and left out of what ``read`` returns.
     """
 
     def _committed(self) -> list[tuple[int, str]]:
@@ -59,8 +60,9 @@ class VersionedTable:
         committed = self._committed()
         return committed[-1][0] if committed else None
 
-    def __init__(self, spark: SparkSession, root: str, schema=None):
+    def __init__(self, spark: SparkSession, root: str, schema=None, hidden: tuple[str, ...] = ()):
         self.spark = spark
+        self.hidden = hidden
         self.root = root.rstrip("/")
         self.schema = schema
 
@@ -68,6 +70,10 @@ class VersionedTable:
         return self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
 
     def read(self, version: int | None = None) -> DataFrame | None:
+        stored = self.read_stored(version)
+        return None if stored is None else stored.drop(*self.hidden)
+
+    def read_stored(self, version: int | None = None) -> DataFrame | None:
         committed = self._committed()
         if version is not None:
             committed = [c for c in committed if c[0] == version]
@@ -81,7 +87,7 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(folder)
         if self.schema is None:
             self.schema = df.schema
-        return self._reader().parquet(folder)
+        return self._reader().parquet(folder).drop(*self.hidden)
 
 
 def replace_table(df: DataFrame, path: str, schema=None) -> DataFrame:

@@ -3,8 +3,8 @@
 After Wang and Manning ("Baselines and Bigrams", ACL 2012): the features of a text are indicators
 of hashed word n-grams, each scaled by the log ratio of its frequency in good and bad texts. A
 linear hinge-loss model on these is fitted by dual coordinate descent (Hsieh et al., ICML 2008)
-and its margin is turned into a probability. The frequencies come from all labelled rows and are
-counted by Spark; the machine itself is fitted on a bounded sample.
+and its margin is turned into a probability. Spark counts the frequencies; the machine itself is fitted on
+a bounded sample. On a large corpus the labelled rows are themselves a sample of ``LABELLED`` rows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from feedhouse.llm.common import read
 from feedhouse.llm.tokens import bounds, mix, slices, split_words
 
 BUCKETS = 1 << 17
+LABELLED = 12_000
 SAMPLE = 6000
 
 
@@ -158,10 +159,20 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, predicted int")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = LABELLED) -> DataFrame:
+    """(key, text, label) of about ``rows`` documents with a label, or of all if there are fewer.
+
+    They are picked by a hash of doc_id in both tables before the join, so that what it moves doesn't grow with the corpus.
+    """
+    share = min(1.0, rows / max(labels.count(), 1))
+    picked = F.pmod(F.xxhash64("doc_id", F.lit("labelled")), F.lit(1 << 30)) < int((1 << 30) * share)
+    return docs.where(picked).join(labels.where(picked), "doc_id").select(F.col("doc_id").alias("key"), "text", "label")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learned from the labelled rows that aren't held out."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     labels = read(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").cast("int").alias("label"))
-    model = fit_quality(docs.join(labels, "doc_id").withColumnRenamed("doc_id", "key"))
+    model = fit_quality(labelled_texts(docs, labels))
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

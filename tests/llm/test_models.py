@@ -87,6 +87,13 @@ def test_quality_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in score_quality(odd, model).collect())
 
 
+def test_labelled_texts_are_bounded(spark):
+    docs = spark.range(5000).selectExpr("id doc_id", "'text' text")
+    labels = spark.range(0, 5000, 2).selectExpr("id doc_id", "1 label")
+    assert quality.labelled_texts(docs, labels).count() == 2500
+    assert 400 < quality.labelled_texts(docs, labels, rows=500).count() < 600
+
+
 def test_quality_without_labels(spark):
     model = fit_quality(spark.createDataFrame([(1, "a", None)], "key long, text string, label int"))
     assert model.score(["anything"])[0] == 0.5

@@ -41,6 +41,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finish_step(spark: SparkSession, *folders: str) -> None:
+    """Free the disk that a finished step of a long job used.
+
+    Deletes ``folders``, which must be intermediate tables that the caller wrote in this run. The files of past
+    exchanges are deleted by Spark once their plans are garbage, which a job with few objects on the driver may
+    not notice for a long time; so a collection is asked for.
+    """
+    for folder in folders:
+        fs, hpath, _ = _fs_and_path(spark, folder)
+        fs.delete(hpath, True)
+    spark.sparkContext._jvm.System.gc()
+
+
 class VersionedTable:
     """A Parquet table kept as committed version folders ``v<load id>-<time>-<attempt>``.
 

@@ -78,7 +78,7 @@ def count_lines(docs: DataFrame, *keys: str) -> DataFrame:
 
 
 def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``docs`` plus ``kept`` (the text without ``lines``), ``n_lines`` and ``n_dropped``.
+    """``docs`` plus ``kept`` (the text without ``lines``), ``n_lines`` and ``n_dropped``, which replace columns of these names.
 
     A null or empty text is one empty line, which always stays. The positions to drop are found
     once for each distinct text, so copies of a document cost one lookup.
@@ -94,7 +94,7 @@ def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     gaps = F.transform(F.sequence(F.lit(1), F.size("_ends") - 1), lambda i: F.slice(
         F.col("_lines"), F.get("_ends", i - 1) + 1, F.get("_ends", i) - F.get("_ends", i - 1) - 1))
     return found.withColumn("_ends", ends).select(
-        *docs.columns, F.array_join(F.flatten(gaps), "\n").alias("kept"),
+        *[c for c in docs.columns if c not in ("kept", "n_lines", "n_dropped")], F.array_join(F.flatten(gaps), "\n").alias("kept"),
         F.size("_lines").cast("long").alias("n_lines"), (F.size("_ends") - 2).cast("long").alias("n_dropped"))
 
 

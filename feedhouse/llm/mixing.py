@@ -181,15 +181,17 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     placed, spans = mix_spans(_sized(docs), **options)
     parts = spans.groupBy("source_no", "start", "pass").agg(
         F.array_sort(F.collect_list(F.struct("first", "last"))).alias("parts"))
-    chosen = placed.join(parts, ["source_no", "start"]).where(F.col("size") > 0).select(F.col("row").alias("_row"), "parts")
-    texts = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text")).dropDuplicates(["_row"])
-    pieces = F.regexp_extract_all(F.col("text"), F.lit(f"(?s){SPACE}*{SPACE.replace('[', '[^', 1)}+"), F.lit(0))
+    chosen = placed.join(parts, ["source_no", "start"]).where(F.col("size") > 0).select("row", "parts")
+    # Whole rows travel as one column, so that no name in ``docs`` can clash.
+    texts = docs.select(F.xxhash64("doc_id", "source", "text").alias("row"), F.struct(*docs.columns).alias("doc")).dropDuplicates(["row"])
+    pieces = F.regexp_extract_all(F.col("doc.text"), F.lit(f"(?s){SPACE}*{SPACE.replace('[', '[^', 1)}+"), F.lit(0))
     joined = F.aggregate("parts", F.struct(F.lit("").alias("text"), F.lit(-1).cast("long").alias("end")), lambda a, p: F.struct(
         F.concat(a["text"], F.when((a["end"] >= 0) & (a["end"] != p["first"]), "\n").otherwise(""),
-                 F.array_join(F.slice("_words", (p["first"] + 1).cast("int"), (p["last"] - p["first"]).cast("int")), "")).alias("text"),
+                 F.array_join(F.slice("words", (p["first"] + 1).cast("int"), (p["last"] - p["first"]).cast("int")), "")).alias("text"),
         p["last"].alias("end")))["text"]
-    return (texts.join(chosen, "_row").withColumn("_words", pieces).withColumn("text", F.btrim(joined))
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    mixed = texts.join(chosen, "row").withColumn("words", pieces).select("doc", F.btrim(joined).alias("mixed"))
+    new = {"text": F.col("mixed"), "n_chars": F.length("mixed").cast("long")}
+    return mixed.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def mixed_word_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from feedhouse.llm.common import read
 from feedhouse.llm.tokens import bounds, mix, slices, split_words
 from feedhouse.operators.graph import connected_components
 from feedhouse.session import run_folder
+from feedhouse.sources.storage import finish_step
 
 GROUPS = 128
 MANY = 255  # this count or more
@@ -261,33 +262,43 @@ def near_duplicate_groups(docs: DataFrame, n_words: int = 5, percent: int = 80)
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "shingle-join")
-    _points(docs, n_words, percent).write.parquet(f"{folder}/points")
-    points = spark.read.parquet(f"{folder}/points")
-    filled = points.where(F.col("size") > 0)
-    filled.drop("doc_id", "row").dropDuplicates(["set"]).write.parquet(f"{folder}/sets")
+    _points(docs, n_words, percent).write.parquet(f"{folder}/described")
+    described = spark.read.parquet(f"{folder}/described")
+    described.select("doc_id", "row", "set", "size").write.parquet(f"{folder}/points")
+    described.where(F.col("size") > 0).drop("doc_id", "row").dropDuplicates(["set"]).write.parquet(f"{folder}/placed")
+    finish_step(spark, f"{folder}/described")
+    points, placed = (spark.read.parquet(f"{folder}/{name}") for name in ("points", "placed"))
+    placed.drop("cells").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    placed = sets.select("set", F.explode("cells").alias("cell"))
+    placed = placed.select("set", F.explode("cells").alias("cell"))
     # The smallest exclusive or with a hash of the cell draws one of its sets, another in each cell.
     salt = F.xxhash64("cell")
     shared = placed.groupBy("cell").agg(F.count("*").alias("n"), F.min(F.col("set").bitwiseXOR(salt)).alias("drawn")).where(
         "n > 1").select("cell", F.col("drawn").bitwiseXOR(salt).alias("pivot"))
     placed.join(shared, "cell").write.parquet(f"{folder}/members")
+    finish_step(spark, f"{folder}/placed")
     members = spark.read.parquet(f"{folder}/members")
     pairs = members.where(F.col("pivot") != F.col("set")).select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
     tries = F.slice(F.sort_array(F.collect_list("a")), 1, PIVOTS)
     first = (_possible(pairs, sets, percent).groupBy("b").agg(tries.alias("a")).select(F.explode("a").alias("a"), "b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
+    finish_step(spark)
     links = _linked(first, docs, n_words, percent).checkpoint()
+    finish_step(spark)
     labels = connected_components(links, "a", "b").checkpoint()
+    finish_step(spark)
     known = members.select("cell", "set").join(
         labels.withColumnsRenamed({"vertex": "set", "component": "label"}), "set", "left").withColumn(
         "label", F.coalesce("label", "set"))
     mixed = known.groupBy("cell").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high")
     rows = known.join(mixed.select("cell"), "cell", "left_semi").join(sets.select("set", "size", "counts"), "set")
     rest = _tree_pairs(rows, percent).join(first, ["a", "b"], "left_anti").checkpoint()
+    finish_step(spark, f"{folder}/sets", f"{folder}/members")
     if not rest.isEmpty():
         links = links.unionByName(_linked(rest, docs, n_words, percent)).checkpoint()
+        finish_step(spark)
         labels = connected_components(links, "a", "b").checkpoint()
+        finish_step(spark)
     found = points.select("doc_id", "row", "set", "size").join(
         labels.select(F.col("vertex").alias("set"), "component"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
@@ -307,10 +318,11 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -
     groups = near_duplicate_groups(docs, n_words, percent).where(F.col("component").isNotNull())
     kept = groups.groupBy("component").agg(F.min(F.struct(
         F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("_first")).select(F.col("_first.row").alias("_row"))
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    blank = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    # Whole rows travel as one column, so that no name in ``docs`` can clash.
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("_row"), F.struct(*docs.columns).alias("_doc"))
+    blank = ~F.coalesce("_doc.text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     return rows.where(~blank).join(kept, "_row", "left_semi").unionByName(rows.where(blank)).dropDuplicates(
-        ["_row"]).select(*docs.columns)
+        ["_row"]).select("_doc.*")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

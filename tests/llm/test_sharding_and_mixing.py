@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.common import running_start
 from feedhouse.llm.mixing import draw_by_shard, mix_spans, mixed_documents, permuted, source_targets
+from feedhouse.llm.shingle_join import drop_near_duplicates
 from feedhouse.llm.sharding import rendezvous_shard, shard_documents
 
 
@@ -68,3 +69,13 @@ def test_mixed_documents_hold_words_of_the_original(spark):
     assert found and all(set(r.text.split()) <= set(texts[r.doc_id].split()) and r.n_chars == len(r.text) for r in found)
     assert abs(sum(len(r.text.split()) for r in found) - sum(len(t.split()) for t in texts.values())) <= 48
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_columns_named_like_those_of_the_stages_stay(spark):
+    names = ["row", "_row", "parts", "words", "size", "start", "doc", "set", "component", "shard"]
+    rows = [(i, f"document number {i} has some words of its own", "web", 5, *[f"{n} {i}" for n in names]) for i in range(30)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", "n_chars", *names])
+    for stage in (drop_near_duplicates, mixed_documents):
+        found = stage(docs)
+        assert found.columns == docs.columns
+        assert all(tuple(r[n] for n in names) == tuple(f"{n} {r.doc_id}" for n in names) for r in found.collect())

@@ -55,7 +55,7 @@ def test_common_lines_go_from_every_document(spark):
     rng = random.Random(4)
     lines = [" Menu ", "menu", "", "  ", "Contact\r", "é", *[f"line {i}" for i in range(60)]]
     texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 15))) for _ in range(80)] + [None, "", "\n", "menu"]
-    rows = spark.createDataFrame([(1, t, "x") for t in texts], "doc_id long, text string, kept string").drop("kept")
+    rows = spark.createDataFrame([(1, t, "x") for t in texts], "doc_id long, text string, kept string")
     def key(x):
         return x.strip(" \t\n\v\f\r").lower()
     seen = Counter(k for t in texts for k in {key(x) for x in (t or "").split("\n")} - {""})

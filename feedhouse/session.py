@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "feedhouse",
@@ -51,3 +54,22 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one job run."""
     return f"{shared_root(spark)}/feedhouse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def freed_exchanges(spark: SparkSession) -> Iterator[None]:
+    """Delete the exchange files of each query as soon as it ends.
+
+    For long jobs whose steps end in a written table or a checkpoint: the disk then holds the exchanges of one
+    step at a time. Build the DataFrame that such a job returns outside, as a second run of a DataFrame made
+    inside would compute its exchanges again.
+    """
+    before = spark.conf.get(CLEANUP_KEY, None)
+    spark.conf.set(CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP_KEY)
+        else:
+            spark.conf.set(CLEANUP_KEY, before)

@@ -7,6 +7,7 @@ points alone; the others are verified on the full sets. The points are indexed i
 *Cells.* Two linked sets share most of their shingles, so they also share one of the rarest few of
 each. Every set joins the cells named by its rarest shingles; common passages, which would gather
 unrelated texts, name hardly any. Which shingles are rare is estimated from counts in hash buckets.
+Linked sets are also of like size, so a set leaves each cell where no other comes near its size.
 
 *R-tree.* Inside a cell, points are packed into leaves, each with the largest counts of its points as
 the bounding box. Leaves are compared by their boxes first, then point by point.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from feedhouse.llm.common import read
 from feedhouse.llm.tokens import bounds, mix, slices, split_words
 from feedhouse.operators.graph import connected_components
-from feedhouse.session import run_folder
+from feedhouse.session import freed_exchanges, run_folder
 from feedhouse.sources.storage import finish_step
 
 GROUPS = 128
@@ -124,28 +125,35 @@ def _points(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
 
 
 def _sieve(wanted: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that has the bit of every wanted set, and few others."""
-    word = F.pmod(F.shiftright("set", 6), F.lit(SIEVE_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, cast(set & 63 as int))")
+    """A bitmap of fixed size that has the bit of every wanted row, and few others."""
+    word = F.pmod(F.shiftright("row", 6), F.lit(SIEVE_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, cast(row & 63 as int))")
     rows = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")).toPandas()
     sieve = np.zeros(SIEVE_WORDS, np.int64)
     sieve[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     return sieve.view(np.uint64)
 
 
-def _sets(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
-    """(set, shingles) of each wanted set. The sieve only spares the join most other sets."""
+def _shingle_lists(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
+    """(set, shingles) of each wanted (set, row), where ``row`` is one of the rows that have the set.
+
+    Copies of that row's text stay where they are. The sieve only spares the join most other rows.
+    """
     sieve = _sieve(wanted)
 
     def run(batches):
         for part in slices(batches):
+            row = part.column("row").to_numpy()
+            ok = (sieve[(row >> 6) % SIEVE_WORDS] >> (row & 63).astype(np.uint64)) & np.uint64(1) == 1
+            part = part.filter(pa.array(ok))
             text, code, _, name = _described(part.column("text").to_pylist(), n_words)
-            ok = (sieve[(name >> 6) % SIEVE_WORDS] >> (name & 63).astype(np.uint64)) & np.uint64(1) == 1
-            table = pa.RecordBatch.from_pydict({"set": name, "shingles": _lists(text, code.view(np.int64), len(part))})
-            yield table.filter(pa.array(ok))
+            yield pa.RecordBatch.from_pydict({
+                "set": name, "row": part.column("row"), "shingles": _lists(text, code.view(np.int64), len(part))})
 
-    return docs.select("text").mapInArrow(run, "set long, shingles array<long>").join(
-        wanted, "set", "left_semi").dropDuplicates(["set"])
+    found = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(
+        run, "set long, row long, shingles array<long>")
+    return found.join(wanted.withColumnRenamed("row", "owner"), "set").where("row = owner").select(
+        "set", "shingles").dropDuplicates(["set"])
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
@@ -181,16 +189,34 @@ def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, counted on the full sets."""
-    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    sets = _sets(docs, wanted, n_words)
+    ends = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    lists = _shingle_lists(docs, sets.select("set", "row").join(ends, "set").checkpoint(), n_words)
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shingles").alias(f"in_{side}")), side)
+        pairs = pairs.join(lists.select(F.col("set").alias(side), F.col("shingles").alias(f"in_{side}")), side)
     shared = F.size(F.array_intersect("in_a", "in_b"))
     return pairs.where((100 + percent) * shared >= percent * (F.size("in_a") + F.size("in_b"))).select("a", "b")
 
 
+def _members(sets: DataFrame, percent: int) -> DataFrame:
+    """(cell, size, set): each set in those of its cells where another one comes near its size.
+
+    The rows are sorted over the whole cluster, so a large cell is spread over many tasks. The first
+    and last row of a batch stay in any case, as their neighbours are elsewhere.
+    """
+    def run(batches):
+        for part in batches:
+            if len(part):
+                cell, size = (part.column(c).to_numpy() for c in ("cell", "size"))
+                near = (cell[1:] == cell[:-1]) & (100 * size[:-1] >= percent * size[1:])
+                yield part.filter(pa.array(np.append(near, True) | np.append(True, near)))
+
+    keys = ["cell", "size", "set"]
+    return (sets.select(F.explode("cells").alias("cell"), "size", "set").repartitionByRange(*keys)
+            .sortWithinPartitions(*keys).mapInArrow(run, "cell long, size long, set long"))
+
+
 def _leaves(rows: DataFrame) -> DataFrame:
     """Pack the points of each cell into leaves; rows of one group and of like size lie together."""
     def run(batches):
@@ -250,6 +276,44 @@ def _tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
     return near.select("points_a", "points_b").mapInArrow(run, "a long, b long").distinct()
 
 
+def _labels(docs: DataFrame, sets: DataFrame, folder: str, n_words: int, percent: int) -> DataFrame:
+    """(vertex, component) of every set that has a link; the members of the cells are written to ``folder``."""
+    _members(sets, percent).write.parquet(folder)
+    members = docs.sparkSession.read.parquet(folder)
+    # The smallest exclusive or with a hash of the cell draws one of its sets, another in each cell.
+    salt = F.xxhash64("cell")
+    ticket = F.col("set").bitwiseXOR(salt)
+    cells = members.groupBy("cell").agg(
+        F.count("*").alias("n"), F.min(ticket).alias("drawn"), F.min_by("size", ticket).alias("drawn_size")).where(
+        "n > 1").select("cell", "n", F.col("drawn").bitwiseXOR(salt).alias("a"), "drawn_size").checkpoint()
+    pairs = members.withColumnRenamed("set", "b").join(cells, "cell").where(
+        (F.col("a") != F.col("b")) & (100 * F.col("size") >= percent * F.col("drawn_size"))
+        & (100 * F.col("drawn_size") >= percent * F.col("size"))).select("a", "b").distinct()
+    possible = _possible(pairs, sets, percent).checkpoint()
+    tries = F.slice(F.sort_array(F.collect_list("a")), 1, PIVOTS)
+    in_order = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    first = (possible.groupBy("b").agg(tries.alias("a")).select(F.explode("a").alias("a"), "b")
+             .select(*in_order).distinct().checkpoint())
+    links = _linked(first, docs, sets, n_words, percent).checkpoint()
+    labels = connected_components(links, "a", "b").checkpoint()
+    # A cell of two sets has no pair but that with its pivot; larger ones go through the tree.
+    known = members.join(cells.where("n > 2").select("cell"), "cell").join(
+        labels.withColumnsRenamed({"vertex": "set", "component": "label"}), "set", "left").withColumn(
+        "label", F.coalesce("label", "set"))
+    mixed = known.groupBy("cell").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high")
+    rows = known.join(mixed.select("cell"), "cell", "left_semi").join(sets.select("set", "counts"), "set")
+    untried = possible.select(*in_order)
+    for side in "ab":
+        untried = untried.join(labels.select(F.col("vertex").alias(side), F.col("component").alias(f"label_{side}")), side, "left")
+    apart = ~F.coalesce("label_a", "a").eqNullSafe(F.coalesce("label_b", "b"))
+    rest = (_tree_pairs(rows, percent).unionByName(untried.where(apart).select("a", "b")).distinct()
+            .join(first, ["a", "b"], "left_anti").checkpoint())
+    if rest.isEmpty():
+        return labels
+    links = links.unionByName(_linked(rest, docs, sets, n_words, percent)).checkpoint()
+    return connected_components(links, "a", "b").checkpoint()
+
+
 def near_duplicate_groups(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, row, component) of every row of ``docs`` (doc_id, text).
 
@@ -262,34 +326,12 @@ def near_duplicate_groups(docs: DataFrame, n_words: int = 5, percent: int = 80)
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "shingle-join")
-    _points(docs, n_words, percent).write.parquet(f"{folder}/points")
-    points = spark.read.parquet(f"{folder}/points")
-    filled = points.where(F.col("size") > 0)
-    filled.drop("doc_id", "row").dropDuplicates(["set"]).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    placed = sets.select("set", F.explode("cells").alias("cell"))
-    # The smallest exclusive or with a hash of the cell draws one of its sets, another in each cell.
-    salt = F.xxhash64("cell")
-    shared = placed.groupBy("cell").agg(F.count("*").alias("n"), F.min(F.col("set").bitwiseXOR(salt)).alias("drawn")).where(
-        "n > 1").select("cell", F.col("drawn").bitwiseXOR(salt).alias("pivot"))
-    placed.join(shared, "cell").write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-    pairs = members.where(F.col("pivot") != F.col("set")).select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
-    tries = F.slice(F.sort_array(F.collect_list("a")), 1, PIVOTS)
-    first = (_possible(pairs, sets, percent).groupBy("b").agg(tries.alias("a")).select(F.explode("a").alias("a"), "b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
-    links = _linked(first, docs, n_words, percent).checkpoint()
-    labels = connected_components(links, "a", "b").checkpoint()
-    known = members.select("cell", "set").join(
-        labels.withColumnsRenamed({"vertex": "set", "component": "label"}), "set", "left").withColumn(
-        "label", F.coalesce("label", "set"))
-    mixed = known.groupBy("cell").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high")
-    rows = known.join(mixed.select("cell"), "cell", "left_semi").join(sets.select("set", "size", "counts"), "set")
-    rest = _tree_pairs(rows, percent).join(first, ["a", "b"], "left_anti").checkpoint()
-    finish_step(spark, f"{folder}/sets", f"{folder}/members")
-    if not rest.isEmpty():
-        links = links.unionByName(_linked(rest, docs, n_words, percent)).checkpoint()
-        labels = connected_components(links, "a", "b").checkpoint()
+    with freed_exchanges(spark):
+        _points(docs, n_words, percent).write.parquet(f"{folder}/points")
+        points = spark.read.parquet(f"{folder}/points")
+        points.where(F.col("size") > 0).drop("doc_id").dropDuplicates(["set"]).write.parquet(f"{folder}/sets")
+        labels = _labels(docs, spark.read.parquet(f"{folder}/sets"), f"{folder}/members", n_words, percent)
+        finish_step(spark, f"{folder}/sets", f"{folder}/members")
     found = points.select("doc_id", "row", "set", "size").join(
         labels.select(F.col("vertex").alias("set"), "component"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))

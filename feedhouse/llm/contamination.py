@@ -4,7 +4,8 @@ An item that occurs with at most k edits leaves at least one of its k + 1 pieces
 (pigeonhole). An Aho-Corasick automaton finds all exact pieces in one pass over each document.
 For the same reason, one of the unchanged pieces lies in a pair of neighbouring pieces with at
 most one edit, which is cheap to test; where it holds, the text around the hit is compared with
-the whole item by Myers' bit-parallel edit distance (JACM 1999). Documents never move between
+the whole item by Myers' bit-parallel edit distance (JACM 1999). Pieces may have any length, so a
+phrase that many items share is put into one piece with rarer text. Documents never move between
 tasks; the items are read in groups of bounded size.
 """
 
@@ -15,14 +16,18 @@ from dataclasses import dataclass
 from functools import reduce
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm.common import read
-from feedhouse.llm.tokens import slices
+from feedhouse.llm.tokens import mix, slices
 
 GROUP_CHARS = 8_000_000
+GRAM = 6  # characters
+RARE = 50  # a gram found at most this often in a group of items is rare in any case
+GRAM_BUCKETS = 1 << 22
 ERROR_SHARE = 0.08
 FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 
@@ -69,6 +74,43 @@ def closest(pattern: str, text: str) -> tuple[int, int, int]:
     return edits, last - back, last
 
 
+def _gram_counts(texts: list[str]) -> list[np.ndarray]:
+    """For each text, how often the gram that starts at each character occurs in all ``texts``."""
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    value = np.zeros(max(len(codes) - GRAM + 1, 0), np.uint64)
+    for i in range(GRAM):
+        value = mix(value * np.uint64(31) + codes[i:i + len(value)] + np.uint64(1))
+    bucket = (value % np.uint64(GRAM_BUCKETS)).astype(np.int64)
+    counts = np.bincount(bucket, minlength=GRAM_BUCKETS)[bucket]
+    ends = np.cumsum([len(t) for t in texts])
+    return [counts[end - len(t):max(end - GRAM + 1, end - len(t))] for t, end in zip(texts, ends)]
+
+
+def cut_points(length: int, pieces: int, counts: np.ndarray) -> list[int]:
+    """Where to cut an item into ``pieces``: evenly, but so that each piece has a rare gram.
+
+    ``counts`` tells how often the gram at each character occurs. What counts as rare is raised until
+    enough such grams fit side by side; if all of them are rare then, the cuts are even.
+    """
+    limit = RARE
+    while not (rare := counts <= limit).all():
+        room = [0] * (length + GRAM + 1)  # how many rare grams fit side by side from here on
+        following = [length] * (length + 1)  # the next rare gram
+        for i in range(len(rare) - 1, -1, -1):
+            room[i] = max(room[i + 1], 1 + room[i + GRAM] if rare[i] else 0)
+            following[i] = i if rare[i] else following[i + 1]
+        if room[0] >= pieces:
+            cuts = [0]
+            for left in range(pieces - 1, 0, -1):
+                end = max(cuts[-1] + (length - cuts[-1]) // (left + 1), following[cuts[-1]] + GRAM)
+                while room[end] < left:
+                    end -= 1
+                cuts.append(end)
+            return [*cuts, length]
+        limit *= 4
+    return [length * i // pieces for i in range(pieces + 1)]
+
+
 @dataclass(frozen=True)
 class ItemSearch:
     """A group of folded items with the automaton of their pieces."""
@@ -79,20 +121,20 @@ class ItemSearch:
     @classmethod
     def build(cls, rows: list[tuple[int | None, str]], error_share: float) -> ItemSearch:
         items, pieces = [], {}
-        for item_id, text in rows:
-            folded = fold(text).strip()
+        known = [(item_id, folded) for item_id, text in rows if (folded := fold(text).strip())]
+        for (item_id, folded), counts in zip(known, _gram_counts([text for _, text in known])):
             edits = int(len(folded) * error_share)
-            if folded:
-                cuts = [len(folded) * i // (edits + 1) for i in range(edits + 2)]
-                for pair in range(0, edits + 1, 2):
-                    low, high = cuts[pair], cuts[min(pair + 2, edits + 1)]
-                    masks = _masks(folded[low:high])
-                    for a, b in zip(cuts[pair:pair + 2], cuts[pair + 1:pair + 3]):
-                        pieces.setdefault(folded[a:b], []).append((len(items), b, low, high, masks))
-                items.append((item_id, folded, edits))
+            cuts = cut_points(len(folded), edits + 1, counts)
+            for pair in range(0, edits + 1, 2):
+                low, high = cuts[pair], cuts[min(pair + 2, edits + 1)]
+                for a, b in zip(cuts[pair:pair + 2], cuts[pair + 1:pair + 3]):
+                    # Items with equal pairs are tested together.
+                    pairs = pieces.setdefault(folded[a:b], {})
+                    pairs.setdefault((folded[low:high], b - low), []).append((len(items), low))
+            items.append((item_id, folded, edits))
         found = ahocorasick.Automaton()
-        for piece, places in pieces.items():
-            found.add_word(piece, places)
+        for piece, pairs in pieces.items():
+            found.add_word(piece, [(_masks(pair), len(pair), offset, places) for (pair, offset), places in pairs.items()])
         found.make_automaton()
         return cls(items, found)
 
@@ -101,12 +143,12 @@ class ItemSearch:
         if not self.items or not text:
             return []
         folded, near = fold(text), {}
-        for end, places in self.pieces.iter(folded):
-            for item, offset, low, high, masks in places:
-                start = end + 1 - offset
-                around = folded[max(start + low - 1, 0):start + high + 1]
-                if _scan(masks, high - low, around)[0] <= 1:
-                    near.setdefault(item, set()).add(start)
+        for end, pairs in self.pieces.iter(folded):
+            for masks, size, offset, places in pairs:
+                first = end + 1 - offset
+                if _scan(masks, size, folded[max(first - 1, 0):first + size + 1])[0] <= 1:
+                    for item, low in places:
+                        near.setdefault(item, set()).add(first - low)
         found = []
         for item, starts in near.items():
             item_id, pattern, edits = self.items[item]
@@ -140,7 +182,8 @@ def find_items(docs: DataFrame, items: DataFrame, error_share: float = ERROR_SHA
     """(doc_id, item_id, edits, first, last): the best place of each item in each document.
 
     An item counts as found with edits up to ``error_share`` of its length. Case and the kind of
-    white space don't matter. ``first`` and ``last`` are code points, the last one excluded. Null
+    white space don't matter. An item too short for an edit is found wherever its characters occur, so one
+    of a single letter matches every text with that letter. ``first`` and ``last`` are code points, the last one excluded. Null
     and blank texts match nothing. Rows with equal texts each get their matches. An item without
     an id is searched for like any other; its matches have a null ``item_id``.
     """

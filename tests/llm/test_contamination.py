@@ -1,5 +1,7 @@
 import random
+from unittest.mock import patch
 
+from feedhouse.llm import contamination
 from feedhouse.llm.contamination import ItemSearch, closest, drop_contaminated, find_items
 
 ITEM = "What is the boiling point of water at sea level, measured in degrees Celsius and rounded to a whole number?"
@@ -65,3 +67,35 @@ def test_items_without_an_id_are_found(spark):
     items = spark.createDataFrame([(None, ITEM), (None, other), (4, other), (None, None)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_items(docs, items).collect()} == {(1, None), (2, None), (2, 4)}
     assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [3]
+
+
+def made_up_items(n, seed):
+    """Invented questions that all begin and end with the same phrases."""
+    rng = random.Random(seed)
+    words = ["".join(rng.choices("abcdefghiklmnoprstuvw", k=rng.randint(3, 9))) for _ in range(3000)]
+    return [(i, f"Which of the following statements about {' '.join(rng.choices(words, k=12))} is true?") for i in range(n)]
+
+
+def test_a_phrase_of_many_items_is_not_tried_for_each():
+    items = made_up_items(2000, 1)
+    search = ItemSearch.build(items, 0.08)
+    text = "Which of the following statements about the weather is true? It rains. " * 15
+    with patch.object(contamination, "closest", wraps=closest) as whole, patch.object(
+            contamination, "_scan", wraps=contamination._scan) as parts:
+        assert search.matches(text) == []
+    assert whole.call_count < 100 and parts.call_count < 2000  # 2000 items, and 15 times the phrase
+    changed = items[7][1].replace("following", "folowing").replace(" is true", " is  tru")
+    assert [(m[0], m[1]) for m in search.matches(text + changed)] == [(7, 3)]
+
+
+def test_items_with_common_phrases_are_found_as_by_the_usual_table():
+    rng = random.Random(11)
+    items = made_up_items(120, 2)
+    search = ItemSearch.build(items, 0.08)
+    for item_id, item in rng.sample(items, 60):
+        copy = list(item)
+        for _ in range(rng.randint(0, 12)):
+            copy[rng.randrange(len(copy))] = rng.choice(["", "a", "bc"])
+        text = "Before. " + "".join(copy) + " After."
+        fewest = edit_table(item.lower(), text.lower())
+        assert [m[1] for m in search.matches(text) if m[0] == item_id] == ([fewest] if fewest <= int(len(item) * 0.08) else [])

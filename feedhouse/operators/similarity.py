@@ -18,8 +18,8 @@ from feedhouse.session import shared_root
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, k: int = 5,
                  min_words: int = 1) -> DataFrame:
     """(id, distinct k-word shingles) of each text with at least ``min_words`` words; words are
-    the lower-cased text split on white space."""
-    words = F.filter(F.split(F.lower(F.col(text_col)), r"\s+"), lambda w: w != "")
+    the lower-cased text split on white space of any kind."""
+    words = F.filter(F.split(F.lower(F.col(text_col)), r"(?U)\s+"), lambda w: w != "")
     with_words = docs.select(F.col(id_col).alias("id"), words.alias("w")).where(
         F.size("w") >= max(min_words, k))
     shingles = F.array_distinct(F.transform(

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse import schemas
 from feedhouse.functions.time import parse_time
+from feedhouse.plans.ratings import StarRatings
 from feedhouse.plans.staging import STAGERS
 from feedhouse.plans.warehouse import Warehouse
 from feedhouse.sources import storage
@@ -80,6 +81,17 @@ def merge_user_stream(stream: DataFrame, wh: Warehouse, checkpoint: str) -> Stre
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def star_ratings_stream(stream: DataFrame, ratings: StarRatings, checkpoint: str) -> StreamingQuery:
+    """Bring the shown star ratings up to date with each arriving load of reviews and log what changed."""
+
+    def each_batch(batch: DataFrame, epoch_id: int) -> None:
+        for load, raw in _announced(batch, "review"):
+            ratings.apply_load(raw, load)
+
+    return (stream.writeStream.foreachBatch(each_batch)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def read_records(spark: SparkSession, landing: str, feed: str) -> DataFrame:
     """The records themselves as a stream; a run takes all files that have arrived since the last."""
     return spark.readStream.schema(schemas.feed_ddl(feed)).parquet(f"{landing}/load/*")

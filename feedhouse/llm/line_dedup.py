@@ -1,7 +1,8 @@
 """Removal of lines that many documents share, with an index of line hashes.
 
-The index is a set of sorted runs of (line hash, number of documents). Each batch of documents
-adds one run; once a level holds ``fanout`` runs they are merged into one run of the next level,
+The index is a set of sorted runs of (line hash, number of documents). Each batch of documents is
+anti-joined with the lines that the runs already know to be common, and adds the others as a run of its own;
+once a level holds ``fanout`` runs they are merged into one run of the next level,
 so a batch costs in proportion to its own size and the number of runs grows with the logarithm
 of the corpus. Documents are cleaned by a join of their line hashes against the runs. Runs are
 Parquet tables in the shared folder. Only built-in expressions touch the data.
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm.common import ascii_lower, read
-from feedhouse.session import run_folder
+from feedhouse.session import run_folder, shared_root
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -55,8 +56,19 @@ class LineIndex:
         tables = [self.spark.read.parquet(p) for p in paths]
         return reduce(DataFrame.unionByName, tables).groupBy("line").agg(F.sum("docs").alias("docs"))
 
-    def add(self, lines: DataFrame) -> None:
-        """Add a batch: ``line`` and ``docs``, the number of the batch's documents that hold it."""
+    def settled(self, min_docs: int) -> list[DataFrame]:
+        """From each run, the lines that it alone knows from at least ``min_docs`` documents."""
+        return [self.spark.read.parquet(p).where(F.col("docs") >= min_docs).select("line") for level in self.levels for p in level]
+
+    def add(self, lines: DataFrame, min_docs: int | None = None) -> None:
+        """Add a batch: ``line`` and ``docs``, the number of the batch's documents that hold it.
+
+        With ``min_docs``, lines already settled as common are left out, so the runs don't grow with their repeats;
+        their counts then stay at what they were, which is ``min_docs`` or more.
+        """
+        settled = self.settled(min_docs) if min_docs else []
+        if settled:
+            lines = lines.join(reduce(DataFrame.unionByName, settled), "line", "left_anti")
         self._write(lines, 0)
         level = 0
         while len(self.levels[level]) >= self.fanout:
@@ -81,13 +93,15 @@ def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``docs`` plus ``kept`` (the text without ``lines``), ``n_lines`` and ``n_dropped``, which replace columns of these names.
 
     A null or empty text is one empty line, which always stays. The positions to drop are found
-    once for each distinct text, so copies of a document cost one lookup.
+    once for each distinct text, so copies of a document cost one lookup. ``lines`` should be a stored table. Like the
+    checkpointed places, it lets Spark split the rows of a line or text that a large part of all documents have.
     """
+    shared_root(docs.sparkSession)
     text_hash = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
     places = (docs.select(text_hash.alias("_text"), F.posexplode(_hashes(F.col("text"))).alias("at", "line"))
               .where(F.col("line").isNotNull()).distinct())
     drops = (places.join(lines, "line", "left_semi").groupBy("_text")
-             .agg(F.sort_array(F.collect_list(F.col("at") + 1)).alias("_drop")))
+             .agg(F.sort_array(F.collect_list(F.col("at") + 1)).alias("_drop")).checkpoint())
     found = docs.withColumn("_text", text_hash).join(drops, "_text", "left").withColumn("_lines", _lines(F.col("text")))
     ends = F.concat(F.array(F.lit(0)), F.coalesce("_drop", F.array().cast("array<int>")),
                     F.array(F.size("_lines") + 1))
@@ -111,8 +125,8 @@ def remove_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) -
     index = LineIndex(spark)
     lines = spark.read.schema("line binary, docs long, batch int").parquet(counted)
     for b in range(batches):
-        index.add(lines.where(F.col("batch") == b).drop("batch"))
-    return drop_lines(docs, index.common(min_docs))
+        index.add(lines.where(F.col("batch") == b).drop("batch"), min_docs)
+    return drop_lines(docs, index.common(min_docs).checkpoint())
 
 
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:

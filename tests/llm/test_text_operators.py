@@ -76,6 +76,16 @@ def test_runs_are_compacted_and_keep_their_counts(spark):
     assert index.common(10).count() == 1 and index.common(5).count() == 2
 
 
+def test_settled_lines_are_not_added_again(spark):
+    index = LineIndex(spark, fanout=3)
+    for docs in (4, 6, 3, 9, 1):
+        index.add(spark.createDataFrame([(b"often", 10), (b"adds up", docs), (b"rare", 1)], "line binary, docs long"), 10)
+    runs = index.runs([p for level in index.levels for p in level])
+    counts = {bytes(r.line): r.docs for r in runs.collect()}
+    assert counts == {b"often": 10, b"adds up": 13, b"rare": 5}
+    assert {bytes(r.line) for r in index.common(10).collect()} == {b"often", b"adds up"}
+
+
 def test_fingerprints_equal_a_plain_vote(spark):
     texts = ["one two three four five six", "one", "", None, "a b " * 3000]
     rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string")

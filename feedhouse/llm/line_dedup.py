@@ -32,7 +32,7 @@ def _lines(text: Column) -> Column:
 
 def _hashes(text: Column) -> Column:
     """A 128-bit hash for each line; null for lines without visible characters."""
-    return F.transform(_lines(text), lambda x: F.when(line_key(x) != "", F.unhex(F.md5(line_key(x)))))
+    return F.transform(F.transform(_lines(text), line_key), lambda key: F.when(key != "", F.unhex(F.md5(key))))
 
 
 class LineIndex:

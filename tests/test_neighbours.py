@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from feedhouse.operators.overlap import shared_members
+from feedhouse.operators.spatial import pairs_within
 from feedhouse.plans.neighbours import businesses_reviewed_together, nearby_competitors
 
 RECORD = "business_id string, latitude double, longitude double, categories string, is_open long"
@@ -45,6 +46,13 @@ def test_competitors_at_borders_poles_and_in_one_crowded_place(spark):
     assert sum(map(bool, expected.values())) > 100 and found["same place 1"].nearest_km == 0
 
 
+def test_copies_of_places_are_never_broadcast(spark):
+    places = spark.createDataFrame([("a", 1.0, 1.0, ["x"]), ("b", 1.0, 1.0, ["x"])], "id string, latitude double, longitude double, tags array<string>")
+    pairs = pairs_within(places, "id", "tags", 5.0)
+    assert sorted(r[:2] for r in pairs.collect()) == [("a", "b"), ("b", "a")]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def reviewers(spark):
     rng = random.Random(5)
     rows = [(f"u{rng.randint(0, 30)}", f"b{rng.randint(0, 39)}") for _ in range(300)]

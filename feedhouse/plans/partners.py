@@ -10,7 +10,7 @@ from feedhouse.functions.time import DEFAULT_CLOCK
 from feedhouse.operators.set_join import matches, named_sets, similar_groups
 from feedhouse.operators.similarity import shingle_sets
 from feedhouse.plans.serving import Published, serve_reviews_fact
-from feedhouse.plans.staging import STAGERS
+from feedhouse.plans.staging import stage_review
 from feedhouse.session import run_folder
 from feedhouse.sources.feeds import feed_path
 
@@ -18,7 +18,7 @@ from feedhouse.sources.feeds import feed_path
 def partner_reviews(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The other site's reviews, staged and published like our own."""
     raw = spark.read.schema(schemas.feed_ddl("review")).parquet(feed_path(feed_dir, "partner_review_feed"))
-    return serve_reviews_fact(STAGERS["review"](raw, DEFAULT_CLOCK))
+    return serve_reviews_fact(stage_review(raw, DEFAULT_CLOCK, every_edit=True))
 
 
 def repeated_reviews(own: DataFrame, partner: DataFrame, percent: int = 80) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from feedhouse.plans.daily import FACT_FEEDS, SERVE_FACT, DailyRun
-from feedhouse.plans.serving import merge_publication
+from feedhouse.plans.serving import Published, merge_publication
 from feedhouse.plans.staging import STAGERS
 from feedhouse.session import run_folder
 from feedhouse.sources.feeds import Feeds
@@ -33,6 +33,11 @@ def test_each_load_updates_the_previous_publication(spark, small):
     assert found == expected and sum(updated for _, updated, _ in found.values()) > 0
 
 
+def test_review_texts_are_exchanged_once(spark, small):
+    plan = Published(spark, small).reviews_fact()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_load_writes_only_what_it_changes(spark, tmp_path):
     schema = "id int, value string, created_ts int"
     table = ChangedTable(spark, str(tmp_path / "t"), ["id"])

@@ -3,7 +3,7 @@
 Two sets of similarity ``percent`` / 100 share at least that part of each one. Sorted in one order, they therefore have a token
 in common among the first few of each (prefix filtering: Chaudhuri et al., "A Primitive Operator for Similarity Joins", ICDE
 2006). The order is by how many sets have a token, so that common phrases bring hardly any sets together. Sets with equal tokens
-have one name and are compared once. Tokens are 64-bit hashes.
+have one name and are compared once. Tokens and names are 64-bit hashes, as each token is exchanged with the name of its set.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ def named_sets(shingles: DataFrame, *scope: Column) -> DataFrame:
     Sets whose ``scope`` columns differ have no token in common.
     """
     tokens = F.sort_array(F.transform("shingles", lambda s: F.xxhash64(*scope, s)))
-    return shingles.select("id", tokens.alias("tokens")).withColumn(
-        "set", F.md5(F.array_join(F.col("tokens").cast("array<string>"), " ")))
+    return shingles.select("id", tokens.alias("tokens")).withColumn("set", F.xxhash64("tokens"))
 
 
 def rare_tokens(sets: DataFrame, percent: int) -> DataFrame:

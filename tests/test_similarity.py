@@ -1,7 +1,7 @@
 import itertools
 import random
 
-from feedhouse.operators.similarity import candidate_pairs, near_duplicates, shingle_sets
+from feedhouse.operators.similarity import candidate_pairs, minhash_bands, near_duplicates, shingle_sets
 
 
 def _jaccard(a, b, k=5):
@@ -53,6 +53,12 @@ def test_short_near_copies_are_found(spark):
     assert sum((i, i + 300) in pairs for i in range(300)) >= 270
 
 
+def test_signatures_are_made_row_by_row(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(25)))], "id int, t string")
+    bands = minhash_bands(shingle_sets(docs, "id", "t"))
+    assert "Exchange" not in bands._jdf.queryExecution().executedPlan().toString() and bands.count() == 20
+
+
 def test_equal_texts_are_all_paired(spark):
     text = " ".join(f"w{i}" for i in range(25))
     docs = spark.createDataFrame([(i, text) for i in "dbca"] + [("e", text + " x")], "id string, t string")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators.similarity import near_duplicates, shingle_sets
 from feedhouse.plans.serving import Published
+from feedhouse.session import run_folder
 
 
 def review_near_duplicates_job(spark: SparkSession, feed_dir: str, threshold: float = 0.8
@@ -42,7 +43,11 @@ def review_star_model_job(spark: SparkSession, feed_dir: str, split_date: str =
     """Fit on reviews dated before ``split_date`` and predict the stars of the later ones."""
     reviews = Published(spark, feed_dir).reviews_fact().where(
         F.col("review_text").isNotNull() & (F.col("review_text") != "")
-        & F.col("review_date").isNotNull())
+        & F.col("review_date").isNotNull()).select("review_table_pk", "review_date", "stars", "review_text")
+    # Stored once, as each step of the fit reads the texts again.
+    folder = run_folder(spark, "star-model")
+    reviews.write.parquet(folder)
+    reviews = spark.read.parquet(folder)
     cut = F.lit(split_date).cast("date")
     model = train_star_model(reviews.where(F.col("review_date") < cut))
     scored = model.transform(reviews.where(F.col("review_date") >= cut))

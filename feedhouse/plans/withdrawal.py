@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedhouse.plans import serving
 from feedhouse.plans.daily import FEEDS, SERVED, DailyRun
 from feedhouse.plans.warehouse import BUSINESS_KEYS, HISTORY_PARTITION, SNAPSHOT_COLUMNS, feed_loads
-from feedhouse.session import run_folder, shared_root
+from feedhouse.session import run_folder
 from feedhouse.sources import storage
 from feedhouse.sources.feeds import Feeds
 
@@ -48,15 +48,17 @@ def _on(load_date: Column, how: str) -> Column:
 def withdraw_load(run: DailyRun, load: int) -> None:
     """Correct every final and serving table of ``run`` as if ``load`` had held no rows in any feed."""
     wh, spark = run.warehouse, run.spark
-    shared_root(spark)
     at, day = wh.clock.load_time(load), wh.clock.load_date(load)
     history = wh.read_history()
     since = history.where(_on(day, "since"))
     # Stored first, as the partitions that it replaces are those that it reads.
-    corrected = without_rows_of(since, history.where(_on(day, "before")), at).checkpoint()
+    interim = run_folder(spark, "corrected-history")
+    without_rows_of(since, history.where(_on(day, "before")), at).write.parquet(interim)
+    corrected = spark.read.schema(since.schema).parquet(interim)
     days = [x.select(*HISTORY_PARTITION).distinct() for x in (since, corrected)]
     emptied = days[0].join(days[1], HISTORY_PARTITION, "left_anti").collect()  # at most one row a day
     storage.write_partition(corrected, wh.history_path, HISTORY_PARTITION)
+    storage.finish_step(spark, interim)
     for only_bad in emptied:
         storage.replace_partition(since.limit(0), wh.history_path, only_bad.asDict())
     latest = wh.business_snapshot.current_version()

@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.time import DEFAULT_CLOCK, LoadClock
 from feedhouse.plans.serving import serve_reviews_fact
-from feedhouse.plans.staging import STAGERS
+from feedhouse.plans.staging import stage_review
 from feedhouse.sources import storage
 
-REVIEWS = ("review_id string, business_id string, stars long, version_order struct<review_timestamp: timestamp, batch_id: bigint>,"
-           " changed_in long, was_business string, was_stars long")
 RATINGS = "business_id string, total long, reviews long, shown double"
 CHANGES = "business_id string, batch_id bigint, old_stars double, new_stars double, reviews bigint"
 
 
+def newer_versions(known: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The reviews in ``changes`` that are new or newer than the ``known`` version, with what that one gave to which business."""
+    old = known.select(*keys, F.struct("business_id", "stars", "version_order").alias("old"))
+    newer = F.col("old").isNull() | (F.col("version_order") > F.col("old.version_order"))
+    return changes.join(old, keys, "left").where(newer).withColumns(
+        {"was_business": F.col("old.business_id"), "was_stars": F.col("old.stars")}).drop("old")
+
+
 class StarRatings:
     """Three tables under ``root``: the latest version of every review, the current ratings, and the log of changes.
 
@@ -29,8 +35,8 @@ class StarRatings:
 
     def __init__(self, spark: SparkSession, root: str, clock: LoadClock = DEFAULT_CLOCK):
         self.spark, self.clock = spark, clock
-        self.reviews = storage.VersionedTable(spark, f"{root}/rated_reviews")
-        self.ratings = storage.VersionedTable(spark, f"{root}/ratings")
+        self.reviews = storage.ChangedTable(spark, f"{root}/rated_reviews", ["review_id"])
+        self.ratings = storage.VersionedTable(spark, f"{root}/ratings", keep_all=False)
         self.log = f"{root}/rating_changes"
 
     def apply_load(self, raw: DataFrame, load: int) -> None:
@@ -38,17 +44,14 @@ class StarRatings:
         last = self.ratings.current_version()
         if last is not None and last >= load:
             return
-        new = serve_reviews_fact(STAGERS["review"](raw, self.clock), keep_order=True).select(
-            F.col("review_table_pk").alias("review_id"), F.struct(
-                F.col("business_table_pk").alias("business_id"), F.col("stars").cast("long").alias("stars"), "version_order").alias("new"))
-        known = self.spark.createDataFrame([], REVIEWS) if last is None else self.reviews.read(last)
-        newer = F.col("new").isNotNull() & (F.col("version_order").isNull() | (F.col("new.version_order") > F.col("version_order")))
-        both = known.drop("was_business", "was_stars").join(new, "review_id", "full").withColumn("newer", newer)
-        reviews = self.reviews.commit(both.select(
-            "review_id", *[F.when(F.col("newer"), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in ("business_id", "stars", "version_order")],
-            F.when(F.col("newer"), load).otherwise(F.col("changed_in")).cast("long").alias("changed_in"),
-            F.when(F.col("newer"), F.col("business_id")).alias("was_business"), F.when(F.col("newer"), F.col("stars")).alias("was_stars")), load)
-        ratings = self._rated(reviews.where(F.col("changed_in") == load), last).checkpoint()
+        new = serve_reviews_fact(stage_review(raw, self.clock, every_edit=True), keep_order=True).select(
+            F.col("review_table_pk").alias("review_id"), F.col("business_table_pk").alias("business_id"), F.col("stars").cast("long").alias("stars"),
+            "version_order", F.lit(None).cast("string").alias("was_business"), F.lit(None).cast("long").alias("was_stars"))
+        if last is None:
+            self.reviews.commit(new, load)
+        else:
+            self.reviews.commit_changes(new, load, newer_versions, ["business_id", "stars", "version_order"], after=last)
+        ratings = self._rated(self.reviews.read_written(load), last).checkpoint()
         changes = ratings.where(~F.col("shown").eqNullSafe(F.col("was_shown"))).select(
             "business_id", F.col("was_shown").alias("old_stars"), F.col("shown").alias("new_stars"), "reviews")
         storage.replace_partition(changes, self.log, {"batch_id": load})

@@ -156,15 +156,19 @@ class ChangedTable(VersionedTable):
         gone = self.spark.read.schema(rows.select(*self.keys, "written_in").schema).parquet(*replaced)
         return rows.join(gone, [*self.keys, "written_in"], "left_anti").select(*rows.columns)
 
+    def read_written(self, version: int) -> DataFrame:
+        """The rows that ``version`` itself wrote."""
+        return self._reader().parquet(f"{self.root}/{dict(self._committed())[version]}").drop(*self.hidden)
+
     def commit_changes(self, changes: DataFrame, version: int, merge: Callable[[DataFrame, DataFrame, list[str]], DataFrame],
-                       decisive: list[str]) -> None:
-        """Write what ``changes`` do to the table as ``version``.
+                       decisive: list[str], after: int | None = None) -> None:
+        """Write what ``changes`` do to the table, as it was ``after`` an earlier version or is now, as ``version``.
 
         ``merge`` (stored rows, changes, keys) gives the rows that then hold; of stored rows it needs only the keys and the columns
         ``decisive``, the others are null.
         """
         shared_root(self.spark)
-        stored = self.read_stored()
+        stored = self.read_stored(after)
         known = (stored.select(*self.keys, *decisive, "written_in").join(changes.select(*self.keys), self.keys, "left_semi").checkpoint())
         types = dict(zip(stored.columns, stored.schema.fields))
         whole = known.select(*[F.col(c) if c in known.columns else F.lit(None).cast(types[c].dataType).alias(c) for c in stored.columns])

@@ -59,3 +59,12 @@ def test_log_follows_every_load(spark, small):
 
 def test_no_loads(spark):
     assert StarRatings(spark, run_folder(spark, "test-ratings")).changes().count() == 0
+
+
+def test_a_load_stores_only_the_reviews_it_changes(spark, small, tmp_path):
+    feed = Feeds(spark, small).review
+    ratings = StarRatings(spark, str(tmp_path))
+    for load in (1, 2):
+        ratings.apply_load(feed.where(F.col("batch_id") == load), load)
+    sent = feed.where("batch_id = 2").select("review_id").distinct().count()
+    assert 0 < spark.read.parquet(f"{tmp_path}/rated_reviews/v000000002-*").count() <= sent

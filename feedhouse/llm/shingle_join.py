@@ -12,16 +12,16 @@ Linked sets are also of like size, so a set leaves each cell where no other come
 *R-tree.* Inside a cell, points are packed into leaves, each with the largest counts of its points as
 the bounding box. Leaves are compared by their boxes first, then point by point.
 
-Links inside a group of copies are too many to list. Each set is first verified against a few
-members drawn from its cells; the R-tree then compares only sets that are still in different groups. The
-groups are those that all links together would give.
+Links inside a group of copies are too many to list. Each set is first verified against the central
+members of its cells; the R-tree then compares only sets that are still in different groups, and only in
+cells whose shingle can be the first that they share. The groups are those that all links together would give.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm.common import read
@@ -62,20 +62,28 @@ def shingles(texts: list[str | None], n_words: int) -> tuple[np.ndarray, np.ndar
 
 
 def rare_part(text: np.ndarray, code: np.ndarray, size: np.ndarray, counts: np.ndarray,
-              percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, shingle) of the rarest shingles of each text, just enough that any two linked
+              percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, shingle, place) of the rarest shingles of each text, just enough that any two linked
     sets have one of them in common.
 
     Linked sets share at least ``percent`` of each one's shingles. With both sorted in one order,
     the first shared shingle comes before the last ``percent`` of either. Shingles are sorted by how
-    common their bucket in ``counts`` is, then by hash.
+    common their bucket in ``counts`` is, then by hash. ``place`` is the number of shingles before it.
     """
     common = counts[(code % np.uint64(len(counts))).astype(np.int64)]
     order = np.lexsort((common, text))
     text, code = text[order], code[order]
     place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
     early = place <= (size * (100 - percent) // 100)[text]
-    return text[early], code[early].view(np.int64)
+    return text[early], code[early].view(np.int64), place[early]
+
+
+def reach(percent: int) -> Column:
+    """The size of the largest set that can be linked to one of ``size`` if the first shingle that both have is at ``place``.
+
+    Only that shingle and later ones are shared then.
+    """
+    return F.expr(f"{100 + percent} * (size - place) div {percent} - size")
 
 
 def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
@@ -115,13 +123,14 @@ def _points(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
             text, code, size, name = _described(part.column("text").to_pylist(), n_words)
             group = text * GROUPS + (code >> np.uint64(57)).astype(np.int64)
             counts = np.minimum(np.bincount(group, minlength=len(part) * GROUPS), MANY).astype(np.uint8).reshape(-1, GROUPS)
+            owner, cell, place = rare_part(text, code, size, common, percent)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "row": part.column("row"), "set": name, "size": size,
                 "counts": pa.array([r.tobytes() for r in counts], pa.binary()),
-                "cells": _lists(*rare_part(text, code, size, common, percent), len(part))})
+                "cells": _lists(owner, cell, len(part)), "places": _lists(owner, place, len(part))})
 
     return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row")).mapInArrow(
-        run, "doc_id long, row long, set long, size long, counts binary, cells array<long>")
+        run, "doc_id long, row long, set long, size long, counts binary, cells array<long>, places array<long>")
 
 
 def _sieve(wanted: DataFrame) -> np.ndarray:
@@ -162,11 +171,11 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return np.where(counts == MANY, 1 << 40, counts)
 
 
-def _packed(points: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sets, labels, sizes and counts of a leaf's points."""
-    n = len(points) // (24 + GROUPS)
-    name, label, size = np.frombuffer(points, "<i8", 3 * n).reshape(3, n)
-    return name, label, size, _vectors(pa.array([points[24 * n:]]))
+def _packed(points: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sets, labels, sizes, reaches and counts of a leaf's points."""
+    n = len(points) // (32 + GROUPS)
+    name, label, size, reach = np.frombuffer(points, "<i8", 4 * n).reshape(4, n)
+    return name, label, size, reach, _vectors(pa.array([points[32 * n:]]))
 
 
 def may_link(counts_a, counts_b, size_a, size_b, percent: int) -> np.ndarray:
@@ -175,18 +184,18 @@ def may_link(counts_a, counts_b, size_a, size_b, percent: int) -> np.ndarray:
 
 
 def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that the bound on their points doesn't rule out."""
+    """The ``pairs`` (a, b, cells) that the bound on their points doesn't rule out."""
     def run(batches):
         for part in batches:
             if len(part):
                 size_a, size_b = (part.column(c).to_numpy() for c in ("size_a", "size_b"))
                 ok = may_link(_vectors(part.column("counts_a")), _vectors(part.column("counts_b")), size_a, size_b, percent)
-                yield part.select(["a", "b"]).filter(pa.array(ok))
+                yield part.select(["a", "b", "cells"]).filter(pa.array(ok))
 
     for side in "ab":
         pairs = pairs.join(points.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"),
                                          F.col("counts").alias(f"counts_{side}")), side)
-    return pairs.mapInArrow(run, "a long, b long")
+    return pairs.mapInArrow(run, "a long, b long, cells long")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n_words: int, percent: int) -> DataFrame:
@@ -200,7 +209,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n_words: int, pe
 
 
 def _members(sets: DataFrame, percent: int) -> DataFrame:
-    """(cell, size, set): each set in those of its cells where another one comes near its size.
+    """(cell, size, set, place): each set in those of its cells where another one comes near its size.
 
     The rows are sorted over the whole cluster, so a large cell is spread over many tasks. The first
     and last row of a batch stay in any case, as their neighbours are elsewhere.
@@ -213,8 +222,9 @@ def _members(sets: DataFrame, percent: int) -> DataFrame:
                 yield part.filter(pa.array(np.append(near, True) | np.append(True, near)))
 
     keys = ["cell", "size", "set"]
-    return (sets.select(F.explode("cells").alias("cell"), "size", "set").repartitionByRange(*keys)
-            .sortWithinPartitions(*keys).mapInArrow(run, "cell long, size long, set long"))
+    return (sets.select(F.explode(F.arrays_zip("cells", "places")).alias("c"), "size", "set")
+            .select(F.col("c.cells").alias("cell"), "size", "set", F.col("c.places").alias("place")).repartitionByRange(*keys)
+            .sortWithinPartitions(*keys).mapInArrow(run, "cell long, size long, set long, place long"))
 
 
 def _leaves(rows: DataFrame) -> DataFrame:
@@ -223,7 +233,7 @@ def _leaves(rows: DataFrame) -> DataFrame:
         for part in batches:
             if not len(part):
                 continue
-            cell, label, size, name = (part.column(c).to_numpy() for c in ("cell", "label", "size", "set"))
+            cell, label, size, name, reach = (part.column(c).to_numpy() for c in ("cell", "label", "size", "set", "reach"))
             raw = part.column("counts").to_pylist()
             counts = _vectors(part.column("counts"))
             new = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
@@ -235,29 +245,28 @@ def _leaves(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "cell": cell[first], "top": pa.array(np.maximum.reduceat(counts.reshape(len(counts), BOX, -1).sum(axis=2), first).tolist(),
                                               pa.list_(pa.int64())),
-                "smallest": np.minimum.reduceat(size, first), "largest": np.maximum.reduceat(size, first),
+                "smallest": np.minimum.reduceat(size, first), "reach": np.maximum.reduceat(reach, first),
                 "low_label": np.minimum.reduceat(label, first), "high_label": np.maximum.reduceat(label, first),
-                "points": pa.array([np.stack([name[a:b], label[a:b], size[a:b]]).astype("<i8").tobytes()
+                "points": pa.array([np.stack([name[a:b], label[a:b], size[a:b], reach[a:b]]).astype("<i8").tobytes()
                                     + b"".join(raw[a:b]) for a, b in held], pa.binary())})
 
     keys = ["cell", "label", "size", "set"]
     return (rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(
-        run, "cell long, top array<long>, smallest long, largest long, low_label long, high_label long, points binary")
+        run, "cell long, top array<long>, smallest long, reach long, low_label long, high_label long, points binary")
         .withColumn("leaf", F.monotonically_increasing_id()).checkpoint())
 
 
 def _tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """The pairs of points (a, b) of one cell, of different labels, that the bounds don't rule out."""
     leaves = _leaves(rows)
-    box = ["cell", "leaf", "top", "smallest", "largest", "low_label", "high_label"]
+    box = ["cell", "leaf", "top", "smallest", "reach", "low_label", "high_label"]
     a, b = leaves.select(*box).alias("a"), leaves.select(*box).alias("b")
     shared = F.aggregate(F.zip_with("a.top", "b.top", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
     one_label = ((F.col("a.low_label") == F.col("a.high_label")) & (F.col("b.low_label") == F.col("b.high_label"))
                  & (F.col("a.low_label") == F.col("b.low_label")))
     near = a.join(b, F.col("a.cell") == F.col("b.cell")).where(
         (F.col("a.leaf") <= F.col("b.leaf")) & ~one_label
-        & (100 * F.col("a.largest") >= percent * F.col("b.smallest"))
-        & (100 * F.col("b.largest") >= percent * F.col("a.smallest"))
+        & (F.col("a.reach") >= F.col("b.smallest")) & (F.col("b.reach") >= F.col("a.smallest"))
         & ((100 + percent) * shared >= percent * (F.col("a.smallest") + F.col("b.smallest")))
     ).select(F.col("a.leaf").alias("leaf_a"), F.col("b.leaf").alias("leaf_b"))
     for side in "ab":
@@ -266,9 +275,10 @@ def _tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
     def run(batches):
         for part in batches:
             for x, y in zip(part.column("points_a").to_pylist(), part.column("points_b").to_pylist()):
-                (set_x, label_x, size_x, counts_x), (set_y, label_y, size_y, counts_y) = _packed(x), _packed(y)
-                ok = may_link(counts_x[:, None], counts_y[None], size_x[:, None], size_y[None], percent)
-                i, j = np.nonzero(ok & (label_x[:, None] != label_y[None]))
+                (set_x, label_x, size_x, reach_x, counts_x), (set_y, label_y, size_y, reach_y, counts_y) = _packed(x), _packed(y)
+                i, j = np.nonzero((label_x[:, None] != label_y) & (reach_x[:, None] >= size_y) & (size_x[:, None] <= reach_y))
+                ok = may_link(counts_x[i], counts_y[j], size_x[i], size_y[j], percent)
+                i, j = i[ok], j[ok]
                 if len(i):
                     yield pa.RecordBatch.from_pydict({
                         "a": np.minimum(set_x[i], set_y[j]), "b": np.maximum(set_x[i], set_y[j])})
@@ -279,18 +289,17 @@ def _tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
 def _labels(docs: DataFrame, sets: DataFrame, folder: str, n_words: int, percent: int) -> DataFrame:
     """(vertex, component) of every set that has a link; the members of the cells are written to ``folder``."""
     _members(sets, percent).write.parquet(folder)
-    members = docs.sparkSession.read.parquet(folder)
-    # The smallest exclusive or with a hash of the cell draws one of its sets, another in each cell.
-    salt = F.xxhash64("cell")
-    ticket = F.col("set").bitwiseXOR(salt)
+    members = docs.sparkSession.read.parquet(folder).withColumn("reach", reach(percent))
+    # The pivot of a cell has the fewest shingles that are rarer than the cell's. Among edited copies of a text it is the one
+    # with the fewest edits, and thus linked to nearly all that have any link.
     cells = members.groupBy("cell").agg(
-        F.count("*").alias("n"), F.min(ticket).alias("drawn"), F.min_by("size", ticket).alias("drawn_size")).where(
-        "n > 1").select("cell", "n", F.col("drawn").bitwiseXOR(salt).alias("a"), "drawn_size").checkpoint()
+        F.count("*").alias("n"), F.min(F.struct("place", "set", "size", "reach")).alias("p")).where("n > 1").select(
+        "cell", "n", F.col("p.set").alias("a"), F.col("p.size").alias("pivot_size"), F.col("p.reach").alias("pivot_reach")).checkpoint()
     pairs = members.withColumnRenamed("set", "b").join(cells, "cell").where(
-        (F.col("a") != F.col("b")) & (100 * F.col("size") >= percent * F.col("drawn_size"))
-        & (100 * F.col("drawn_size") >= percent * F.col("size"))).select("a", "b").distinct()
+        (F.col("a") != F.col("b")) & (F.col("reach") >= F.col("pivot_size")) & (F.col("pivot_reach") >= F.col("size"))
+    ).groupBy("a", "b").agg(F.count("*").alias("cells"))
     possible = _possible(pairs, sets, percent).checkpoint()
-    tries = F.slice(F.sort_array(F.collect_list("a")), 1, PIVOTS)
+    tries = F.slice(F.transform(F.sort_array(F.collect_list(F.struct("cells", "a")), asc=False), lambda p: p.a), 1, PIVOTS)
     in_order = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     first = (possible.groupBy("b").agg(tries.alias("a")).select(F.explode("a").alias("a"), "b")
              .select(*in_order).distinct().checkpoint())

@@ -74,3 +74,26 @@ def test_no_rows(spark):
 def test_bound_never_rules_out_a_link():
     a, b = np.array([3, 0, 2]), np.array([2, 1, 2])
     assert shingle_join.may_link(a, b, 5, 5, 60) and not shingle_join.may_link(a, b, 5, 5, 90)
+
+
+def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Made-up copies of one text with up to nine changed words: some are linked to the others, some to none."""
+    compared = []
+    tree_pairs = shingle_join._tree_pairs
+
+    def counted(*args):
+        pairs = tree_pairs(*args).checkpoint()
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(shingle_join, "_tree_pairs", counted)
+    rng = random.Random(3)
+    text, rows = [f"w{i}" for i in range(200)], []
+    for doc_id in range(200):
+        words = list(text)
+        for place in rng.sample(range(200), doc_id % 10):
+            words[place] = f"x{doc_id}-{place}"
+        rows.append((doc_id, " ".join(words), "x"))
+    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), 5, 80)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected_groups(rows, 5, 80)
+    assert sum(compared) < len(rows)

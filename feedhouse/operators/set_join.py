@@ -2,8 +2,10 @@
 
 Two sets of similarity ``percent`` / 100 share at least that part of each one. Sorted in one order, they therefore have a token
 in common among the first few of each (prefix filtering: Chaudhuri et al., "A Primitive Operator for Similarity Joins", ICDE
-2006). The order is by how many sets have a token, so that common phrases bring hardly any sets together. Sets with equal tokens
-have one name and are compared once. Tokens and names are 64-bit hashes, as each token is exchanged with the name of its set.
+2006). Any order finds all pairs. This one puts tokens last that many sets have, so that common phrases bring hardly any sets
+together. It needs only a count for each bucket of token hashes, so a set finds its first tokens by itself and no others are
+exchanged. Sets with equal tokens have one name and are compared once. Tokens and names are 64-bit hashes, as each token is
+exchanged with the name of its set.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from feedhouse.operators.graph import connected_components
 from feedhouse.session import shared_root
 
+BUCKETS = 1 << 18  # counts that the order of tokens is made from; they pass through the driver
+
 
 def named_sets(shingles: DataFrame, *scope: Column) -> DataFrame:
     """(id, set, tokens) from (id, shingles); ``set`` names the tokens.
@@ -24,21 +28,34 @@ def named_sets(shingles: DataFrame, *scope: Column) -> DataFrame:
     return shingles.select("id", tokens.alias("tokens")).withColumn("set", F.xxhash64("tokens"))
 
 
-def rare_tokens(sets: DataFrame, percent: int) -> DataFrame:
-    """(token, set, size): the rarest tokens of each set (set, tokens), enough that similar sets share one of them.
+def bucket_of(token: Column) -> Column:
+    return F.pmod(token, F.lit(BUCKETS)).cast("int")
 
-    Tokens that no other set has lead nowhere, so only the others are brought together again. A set with too few of
-    those is like no other one.
-    """
+
+def commonness(sets: DataFrame) -> Column:
+    """How common the tokens of each bucket are in ``sets`` (tokens): one byte for each, on a scale of logarithms."""
+    counts = sets.select(F.explode("tokens").alias("token")).groupBy(bucket_of(F.col("token")).alias("bucket")).agg(F.count("*").alias("n"))
+    scale = bytearray(BUCKETS)
+    for bucket, level in counts.select("bucket", F.least(F.lit(255), (8 * F.log2(F.col("n") + 1)).cast("int"))).collect():
+        scale[bucket] = level
+    return F.lit(bytes(scale))
+
+
+def rarest(percent: int, common: Column) -> Column:
+    """The rarest of a set's ``tokens`` by ``common``, enough that similar sets share one of them."""
+    ordered = F.sort_array(F.transform("tokens", lambda t: F.struct(
+        F.substring(common, bucket_of(t) + 1, F.lit(1)).alias("level"), t.alias("token"))))
+    need = F.expr(f"cast(({percent} * size(tokens) + 99) div 100 as int)")
+    return F.slice(ordered, F.lit(1), F.size("tokens") - need + 1)["token"]
+
+
+def rare_tokens(sets: DataFrame, percent: int) -> DataFrame:
+    """(token, set, size): the rarest tokens of each set (set, tokens), as far as another set has them among its rarest, too."""
     shared_root(sets.sparkSession)
-    rows = sets.select("set", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    rows = sets.select(F.explode(rarest(percent, commonness(sets))).alias("token"), "set", F.size("tokens").alias("size")).checkpoint()
     # Checkpointed, so that Spark may split the rows of a common token in the join.
-    counts = rows.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
-    need = F.expr(f"cast(({percent} * size + 99) div 100 as int)")
-    return (rows.join(counts, "token").groupBy("set", "size").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("found"))
-            .where(F.size("found") >= need)
-            .select("set", "size", F.explode(F.slice("found", F.lit(1), F.size("found") - need + 1)).alias("t"))
-            .select("t.token", "set", "size").checkpoint())
+    shared = rows.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token").checkpoint()
+    return rows.join(shared, "token").checkpoint()
 
 
 def like_size(percent: int) -> Column:
@@ -46,28 +63,30 @@ def like_size(percent: int) -> Column:
     return (100 * F.col("size_a") >= percent * F.col("size_b")) & (100 * F.col("size_b") >= percent * F.col("size_a"))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, similarity) of the distinct ``pairs`` (a, b) that are similar enough, counted on the full sets."""
+def verified(pairs: DataFrame, sets: DataFrame, percent: int, others: DataFrame | None = None) -> DataFrame:
+    """(a, b, similarity) of the distinct ``pairs`` (a, b) that are similar enough, counted on the full sets.
+
+    ``sets`` (set, tokens) has both sides, or only ``a`` if ``others`` has ``b``.
+    """
     pairs = pairs.select("a", "b").distinct()
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("tokens").alias(f"in_{side}")), side)
+    for side, known in (("a", sets), ("b", sets if others is None else others)):
+        pairs = pairs.join(known.select(F.col("set").alias(side), F.col("tokens").alias(f"in_{side}")), side)
     shared = F.size(F.array_intersect("in_a", "in_b"))
     either = F.size("in_a") + F.size("in_b") - F.col("shared")
     return pairs.withColumn("shared", shared).where(100 * F.col("shared") >= percent * either).select(
         "a", "b", (F.col("shared") / either).alias("similarity"))
 
 
-def matches(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """(a, b, similarity) of every similar pair of a set in ``left`` and one in ``right``, both (set, tokens)."""
-    sides = [left.select("set", "tokens", F.lit(True).alias("l"), F.lit(False).alias("r")),
-             right.select("set", "tokens", F.lit(False).alias("l"), F.lit(True).alias("r"))]
-    sets = sides[0].unionByName(sides[1]).groupBy("set").agg(
-        F.first("tokens").alias("tokens"), F.max("l").alias("l"), F.max("r").alias("r")).checkpoint()
-    # A set on both sides matches itself, also where no other set has its tokens.
-    same = sets.where("l and r").select(F.col("set").alias("a"), F.col("set").alias("b"), F.lit(1.0).alias("similarity"))
-    cells = rare_tokens(sets, percent).join(sets.select("set", "l", "r"), "set")
-    a, b = (cells.where(side).select("token", F.col("set").alias(x), F.col("size").alias(f"size_{x}")) for side, x in (("l", "a"), ("r", "b")))
-    return verified(a.join(b, "token").where(like_size(percent) & (F.col("a") != F.col("b"))), sets, percent).unionByName(same)
+def candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of a set in ``left`` and one in ``right`` that may be similar; no similar pair is missing.
+
+    Both are (set, size, first), where ``first`` are the set's rarest tokens by the same counts. ``left`` may be much
+    larger: most of its tokens are in no set of ``right`` and go no further than the first join.
+    """
+    a, b = (side.select(F.explode("first").alias("token"), F.col("set").alias(x), F.col("size").alias(f"size_{x}"))
+            for side, x in ((left, "a"), (right.dropDuplicates(["set"]), "b")))
+    found = a.join(b.select("token"), "token", "left_semi").distinct().checkpoint()
+    return found.join(b, "token").where(like_size(percent)).select("a", "b").distinct()
 
 
 def similar_groups(sets: DataFrame, percent: int) -> DataFrame:

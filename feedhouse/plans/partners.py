@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedhouse import schemas
 from feedhouse.functions.time import DEFAULT_CLOCK
-from feedhouse.operators.set_join import matches, named_sets, similar_groups
+from feedhouse.operators.set_join import candidates, commonness, named_sets, rarest, similar_groups, verified
 from feedhouse.operators.similarity import shingle_sets
 from feedhouse.plans.serving import Published, serve_reviews_fact
 from feedhouse.plans.staging import stage_review
@@ -27,18 +27,31 @@ def repeated_reviews(own: DataFrame, partner: DataFrame, percent: int = 80) -> D
     Both are published review facts. Texts are compared by their sets of five-word shingles; case and white space don't
     matter. The match is the most similar own review, the smallest id among equals.
     """
+    spark = own.sparkSession
+    folder = run_folder(spark, "repeated-reviews")
+
     def sets(reviews: DataFrame) -> DataFrame:
         known = reviews.where(F.col("business_table_pk").isNotNull() & F.col("review_text").isNotNull()).select(
             F.struct("business_table_pk", "review_table_pk").alias("key"), "review_text")
         return named_sets(shingle_sets(known, "key", "review_text", k=5), F.col("id.business_table_pk")).select(
-            F.col("id.review_table_pk").alias("review_table_pk"), "set", "tokens").checkpoint()
-
-    ours, theirs = sets(own), sets(partner)
-    first = ours.groupBy("set").agg(F.min("review_table_pk").alias("matched_review"), F.first("tokens").alias("tokens"))
-    pairs = matches(first, theirs.dropDuplicates(["set"]), percent)
-    best = pairs.join(first.select(F.col("set").alias("a"), "matched_review"), "a").groupBy(F.col("b").alias("set")).agg(
-        F.min(F.struct((-F.col("similarity")).alias("s"), "matched_review")).alias("best"))
-    return theirs.join(best, "set").select("review_table_pk", "best.matched_review", (-F.col("best.s")).alias("similarity"))
+            F.col("id.review_table_pk").alias("review_table_pk"), "set", "tokens")
+
+    theirs = sets(partner).checkpoint()
+    first = rarest(percent, commonness(theirs)).alias("first")
+    names = {side: known.select("review_table_pk", "set", F.size("tokens").alias("size"), first).checkpoint()
+             for side, known in (("a", sets(own)), ("b", theirs))}
+    pairs = candidates(names["a"], names["b"], percent).checkpoint()
+    for side, named in names.items():
+        # The smallest id of each set in question. Stored as a table, as Spark knows the size of one: the join with it then
+        # exchanges the texts only if there are too many ids to send around.
+        named.join(pairs.select(F.col(side).alias("set")).distinct(), "set").groupBy("set").agg(
+            F.min("review_table_pk").alias("review_table_pk")).select("review_table_pk").write.parquet(f"{folder}/{side}")
+    chosen = {side: spark.read.parquet(f"{folder}/{side}") for side in names}
+    known = sets(own.join(chosen["a"], "review_table_pk")).checkpoint()
+    similar = verified(pairs, known, percent, theirs.join(chosen["b"], "review_table_pk"))
+    best = similar.join(known.select(F.col("set").alias("a"), F.col("review_table_pk").alias("matched_review")), "a").groupBy(
+        F.col("b").alias("set")).agg(F.min(F.struct((-F.col("similarity")).alias("s"), "matched_review")).alias("best"))
+    return names["b"].join(best, "set").select("review_table_pk", "best.matched_review", (-F.col("best.s")).alias("similarity"))
 
 
 def import_partner_reviews(own: DataFrame, partner: DataFrame, folder: str) -> DataFrame:

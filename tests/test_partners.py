@@ -1,9 +1,13 @@
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from feedhouse.plans.partners import find_review_campaigns, import_partner_reviews
+from feedhouse.operators.set_join import candidates, commonness, rarest
+from feedhouse.plans.partners import find_review_campaigns, import_partner_reviews, repeated_reviews
+from feedhouse.session import shared_root
 
 FACT = "review_table_pk string, user_table_pk string, business_table_pk string, review_date date, review_text string"
 
@@ -80,3 +84,31 @@ def test_empty_sites(spark, reviews, tmp_path):
     none, some = spark.createDataFrame([], FACT), spark.createDataFrame(reviews[1][:5], FACT)
     assert find_review_campaigns(none).count() == 0
     assert import_partner_reviews(none, some, str(tmp_path)).where("not is_repeat").count() == 5
+
+
+def test_own_texts_store_few_shingles(spark, tmp_path):
+    """Only the rarest fifth of an own review's shingles is stored to find its repeats."""
+    def stored():
+        root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        return sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+
+    # Made-up reviews of 2,000 words that only their own author uses.
+    own = [(f"own{k:02}", "u1", "b1", None, " ".join(f"w{k}x{i}" for i in range(2000))) for k in range(60)]
+    partner = [("partner0", "u1", "b1", None, own[7][4].upper()), ("partner1", "u1", "b1", None, "nothing that anybody else has said")]
+    own, partner = spark.createDataFrame(own, FACT), spark.createDataFrame(partner, FACT)
+    shared_root(spark)
+    before = stored()
+    assert [tuple(r) for r in repeated_reviews(own, partner).collect()] == [("partner0", "own07", 1.0)]
+    assert 0 < stored() - before < 60 * 2000 * 8 // 2
+
+
+def test_common_phrases_bring_no_sets_together(spark):
+    """Tokens that many sets have are the last ones to be compared, wherever their hashes stand in the order."""
+    rng = np.random.default_rng(5)
+    phrases = list(range(20))
+    left, right = ([(k, phrases + [int(t) for t in rng.integers(1 << 40, 1 << 62, 30)]) for k in range(first, first + 100)] for first in (0, 1000))
+    right[3] = (1003, left[5][1][:-2] + [7 << 40])
+    left, right = (spark.createDataFrame(rows, "set long, tokens array<long>") for rows in (left, right))
+    first = rarest(80, commonness(right)).alias("first")
+    found = candidates(*(side.select("set", F.size("tokens").alias("size"), first) for side in (left, right)), 80)
+    assert [tuple(r) for r in found.collect()] == [(5, 1003)]
